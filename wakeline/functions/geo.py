@@ -54,3 +54,24 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
         f"pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))"
     )
     return f"(2 * 6371.0 * asin(sqrt(CASE WHEN {h} > 1 THEN 1.0 ELSE {h} END)))"
+
+
+# Slack, in units of the last kept digit, under which a value counts as a tie.
+# Means of two 6-decimal coordinates are exact ties in decimal but land just
+# below or above them in binary; the slack rounds them away from zero as the
+# decimal value would be.
+_TIE_SLACK = 1e-6
+
+
+def round_half_away(c: Column | str, digits: int) -> Column:
+    """Round half away from zero to ``digits`` decimals, treating binary
+    near-ties as ties; NULL stays NULL."""
+    x = _col(c)
+    scale = float(10**digits)
+    return F.signum(x) * F.floor(F.abs(x) * scale + 0.5 + _TIE_SLACK) / scale
+
+
+def round_half_away_sql(x: str, digits: int) -> str:
+    """DuckDB form of :func:`round_half_away`."""
+    scale = float(10**digits)
+    return f"(sign({x}) * floor(abs({x}) * {scale!r} + 0.5 + {_TIE_SLACK!r}) / {scale!r})"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT, DetectionConfig
-from wakeline.functions.geo import mercator_x, mercator_y
+from wakeline.functions.geo import mercator_x, mercator_y, round_half_away
 from wakeline.functions.text import display_text
 from wakeline.operators.proximity import maybe_broadcast
 
@@ -43,13 +43,13 @@ def event_report(assessed: DataFrame) -> DataFrame:
         display_text(F.col("name_b")).alias("name_b"),
         display_text(F.col("ship_type_b")).alias("ship_type_b"),
         "collision_ts",
-        F.round("collision_lat", 6).alias("collision_lat"),
-        F.round("collision_lon", 6).alias("collision_lon"),
-        *[F.round(F.col(km) * 1000.0, 1).alias(m) for m, km in _KM_TO_M.items()],
-        F.round("approach_rate_knots", 1).alias("approach_rate_knots"),
-        F.round("diverge_rate_knots", 1).alias("diverge_rate_knots"),
+        round_half_away("collision_lat", 6).alias("collision_lat"),
+        round_half_away("collision_lon", 6).alias("collision_lon"),
+        *[round_half_away(F.col(km) * 1000.0, 1).alias(m) for m, km in _KM_TO_M.items()],
+        round_half_away("approach_rate_knots", 1).alias("approach_rate_knots"),
+        round_half_away("diverge_rate_knots", 1).alias("diverge_rate_knots"),
         "near_consistent", "both_continue_normally_after", "post_impact_anomaly", "is_tug_like",
-        F.round("validation_score", 3).alias("validation_score"),
+        round_half_away("validation_score", 3).alias("validation_score"),
         *[c for c in ("tier",) if c in assessed.columns],
     )
 

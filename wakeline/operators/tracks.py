@@ -42,9 +42,16 @@ def with_neighbours(pings: DataFrame) -> DataFrame:
     p = p.withColumn("_lag", F.lag(_point("_sec", "lat", "lon")).over(in_day)).withColumn(
         "_lead", F.lead(_point("_sec", "lat", "lon")).over(in_day)
     )
-    # First and last ping of each vessel-day, then the neighbouring days' ends.
-    days = p.groupBy("mmsi", "_day").agg(
-        F.min(_point(*ORDER_FIELDS)).alias("_first"), F.max(_point(*ORDER_FIELDS)).alias("_last")
+    # First and last ping of each vessel-day (the rows without an in-day
+    # neighbour), then the neighbouring days' ends along each vessel's days.
+    point = _point("_sec", "lat", "lon")
+    days = (
+        p.filter(F.col("_lag").isNull() | F.col("_lead").isNull())
+        .groupBy("mmsi", "_day")
+        .agg(
+            F.first(F.when(F.col("_lag").isNull(), point), ignorenulls=True).alias("_first"),
+            F.first(F.when(F.col("_lead").isNull(), point), ignorenulls=True).alias("_last"),
+        )
     )
     by_vessel = Window.partitionBy("mmsi").orderBy("_day")
     days = days.select(
@@ -54,16 +61,10 @@ def with_neighbours(pings: DataFrame) -> DataFrame:
         F.lead("_first").over(by_vessel).alias("_day_next"),
     )
 
-    def ends(c: str) -> Column:
-        return F.when(
-            F.col(c).isNotNull(),
-            F.struct(F.col(f"{c}._sec").alias("_sec"), F.col(f"{c}.lat").alias("lat"), F.col(f"{c}.lon").alias("lon")),
-        )
-
     return (
         p.join(days, ["mmsi", "_day"], "left")
-        .withColumn("_prev", F.coalesce(F.col("_lag"), ends("_day_prev")))
-        .withColumn("_next", F.coalesce(F.col("_lead"), ends("_day_next")))
+        .withColumn("_prev", F.coalesce(F.col("_lag"), F.col("_day_prev")))
+        .withColumn("_next", F.coalesce(F.col("_lead"), F.col("_day_next")))
         .drop("_lag", "_lead", "_day_prev", "_day_next")
     )
 
@@ -195,30 +196,30 @@ def vessel_search(pings: DataFrame, pattern: str = "assist|slæb|slaeb", limit:
 
 # --- DuckDB statements that state the same results, for tests ------------------
 
-def legs_cte(source: str = "clean_pings") -> str:
-    """CTE ``legs`` over a ping relation, by one window over each whole track."""
+def legs_cte(source: str = "clean_pings", name: str = "legs") -> str:
+    """CTE ``name`` over a ping relation, by one window over each whole track."""
     prev = haversine_sql("p_lat", "p_lon", "lat", "lon")
     nxt = haversine_sql("lat", "lon", "n_lat", "n_lon")
     skip = haversine_sql("p_lat", "p_lon", "n_lat", "n_lon")
-    return f"""nb AS (
+    return f"""{name}_nb AS (
   SELECT *, epoch(ts)::BIGINT AS sec,
     lag(epoch(ts)::BIGINT) OVER w AS p_sec, lag(lat) OVER w AS p_lat, lag(lon) OVER w AS p_lon,
     lead(epoch(ts)::BIGINT) OVER w AS n_sec, lead(lat) OVER w AS n_lat, lead(lon) OVER w AS n_lon
   FROM {source}
   WINDOW w AS (PARTITION BY mmsi ORDER BY ts, lat, lon, sog)
 ),
-legs0 AS (
+{name}_0 AS (
   SELECT *, coalesce({prev}, 0.0) AS prev_km, sec - p_sec AS prev_sec,
     coalesce({nxt}, 0.0) AS next_km, n_sec - sec AS next_sec,
     coalesce({skip}, 0.0) AS skip_km, n_sec - p_sec AS skip_sec
-  FROM nb
+  FROM {name}_nb
 ),
-legs AS (
+{name} AS (
   SELECT *,
     CASE WHEN prev_sec > 0 THEN prev_km / 1.852 / (prev_sec / 3600.0) ELSE 0.0 END AS prev_knots,
     CASE WHEN next_sec > 0 THEN next_km / 1.852 / (next_sec / 3600.0) ELSE 0.0 END AS next_knots,
     CASE WHEN skip_sec > 0 THEN skip_km / 1.852 / (skip_sec / 3600.0) ELSE 0.0 END AS skip_knots
-  FROM legs0
+  FROM {name}_0
 )"""
 
 
@@ -264,18 +265,18 @@ FLAG_SPIKES_SQL = (
 )
 REMOVE_SPIKES_SQL = _with(despiked_cte()) + "\nSELECT * FROM despiked"
 VESSEL_ACTIVITY_SQL = (
-    _with(despiked_cte(), legs_cte("despiked"))
+    _with(despiked_cte(), legs_cte("despiked", "dlegs"))
     + """
 SELECT mmsi, count(*) AS pings, min(ts) AS first_ts, max(ts) AS last_ts, sum(prev_km) AS track_km,
   max(sog) AS max_sog, avg(sog) AS avg_sog
-FROM legs GROUP BY mmsi"""
+FROM dlegs GROUP BY mmsi"""
 )
 TRACK_GAPS_SQL = (
-    _with(despiked_cte(), legs_cte("despiked"))
+    _with(despiked_cte(), legs_cte("despiked", "dlegs"))
     + """
 SELECT mmsi, make_timestamp((sec - prev_sec) * 1000000) AS gap_start, ts AS gap_end, prev_sec AS gap_sec,
   prev_km AS jump_km, prev_km / 1.852 / (prev_sec / 3600.0) AS implied_knots
-FROM legs WHERE prev_sec > 600"""
+FROM dlegs WHERE prev_sec > 600"""
 )
 VESSEL_SEARCH_SQL = (
     _with(_clean())

@@ -162,18 +162,14 @@ def _ranking() -> list[Column]:
 def select_best(assessed: DataFrame, n: int = 1) -> DataFrame:
     """The ``n`` best events of the best non-empty tier; no rows if all are rejected.
 
-    One sort by (tier, score, ...) replaces a count per tier: the first row's
-    tier is found by a one-row aggregate, and an equi-join on it keeps only
-    that tier's events.
+    One top-n sort by (tier, score, ...) replaces a count per tier: the best
+    non-empty tier comes first, and of the ``n`` rows taken only those of the
+    first row's tier are kept (a window over those ``n`` rows alone).
     """
-    ranked = assessed.filter(F.col("tier") != "rejected").withColumn("_tier_rank", tier_rank(F.col("tier")))
-    best_tier = ranked.agg(F.min("_tier_rank").alias("_best"))
-    return (
-        ranked.join(F.broadcast(best_tier), F.col("_tier_rank") == F.col("_best"), "inner")
-        .orderBy(*_ranking())
-        .limit(n)
-        .drop("_tier_rank", "_best")
-    )
+    top = assessed.withColumn("_tier_rank", tier_rank(F.col("tier"))).orderBy(F.col("_tier_rank"), *_ranking()).limit(n)
+    first_tier = F.min("_tier_rank").over(Window.partitionBy())
+    keep = (F.col("_tier_rank") == F.col("_best")) & (F.col("tier") != "rejected")
+    return top.withColumn("_best", first_tier).filter(keep).drop("_tier_rank", "_best")
 
 
 def rank_encounters(assessed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT, DetectionConfig
+from wakeline.functions.geo import round_half_away_sql
 from wakeline.operators import cleaning, features, proximity, results, tracks, validation
 from wakeline.plans.detection import Detection
 from wakeline.sources.reports import read_reports
@@ -208,17 +209,23 @@ def _chain(cfg: DetectionConfig = DEFAULT, upto: str = "assessed") -> str:
 
 
 _PAIR_SELECT = ", ".join(proximity.PAIR_COLUMNS)
-_REPORT_SELECT = """mmsi_a,
-  {na} AS name_a, {ta} AS ship_type_a, mmsi_b, {nb} AS name_b, {tb} AS ship_type_b, collision_ts,
-  round(collision_lat, 6) AS collision_lat, round(collision_lon, 6) AS collision_lon,
-  round(dist_km * 1000, 1) AS dist_m, round(pre_dist_km * 1000, 1) AS pre_dist_m,
-  round(near_dist_km * 1000, 1) AS near_dist_m, round(post_dist_km * 1000, 1) AS post_dist_m,
-  round(a_collision_to_near_km * 1000, 1) AS a_collision_to_near_m,
-  round(b_collision_to_near_km * 1000, 1) AS b_collision_to_near_m,
-  round(approach_km * 1000, 1) AS approach_m, round(diverge_km * 1000, 1) AS diverge_m,
-  round(approach_rate_knots, 1) AS approach_rate_knots, round(diverge_rate_knots, 1) AS diverge_rate_knots,
+r = round_half_away_sql
+
+
+def round_sql(x: str, digits: int) -> str:
+    """Half-away-from-zero rounding, as the report rows round."""
+    return round_half_away_sql(x, digits)
+_REPORT_SELECT = f"""mmsi_a,
+  {{na}} AS name_a, {{ta}} AS ship_type_a, mmsi_b, {{nb}} AS name_b, {{tb}} AS ship_type_b, collision_ts,
+  {r('collision_lat', 6)} AS collision_lat, {r('collision_lon', 6)} AS collision_lon,
+  {r('dist_km * 1000', 1)} AS dist_m, {r('pre_dist_km * 1000', 1)} AS pre_dist_m,
+  {r('near_dist_km * 1000', 1)} AS near_dist_m, {r('post_dist_km * 1000', 1)} AS post_dist_m,
+  {r('a_collision_to_near_km * 1000', 1)} AS a_collision_to_near_m,
+  {r('b_collision_to_near_km * 1000', 1)} AS b_collision_to_near_m,
+  {r('approach_km * 1000', 1)} AS approach_m, {r('diverge_km * 1000', 1)} AS diverge_m,
+  {r('approach_rate_knots', 1)} AS approach_rate_knots, {r('diverge_rate_knots', 1)} AS diverge_rate_knots,
   near_consistent, both_continue_normally_after, post_impact_anomaly, is_tug_like,
-  round(validation_score, 3) AS validation_score"""
+  {r('validation_score', 3)} AS validation_score"""
 
 
 def _report_select() -> str:
@@ -268,7 +275,8 @@ EVENT_REPORT_SQL = _chain() + f"\nSELECT {_report_select()} FROM assessed"
 DETECT_COLLISIONS_SQL = _chain() + ",\n" + _BEST + f"\nSELECT {_report_select()}, tier FROM best"
 DETECT_COLLISIONS_GRID_SQL = (
     _chain(GRID) + ",\n" + _BEST
-    + """
-SELECT mmsi_a, mmsi_b, collision_ts, round(collision_lat, 6) AS collision_lat, round(collision_lon, 6) AS collision_lon,
-  round(dist_km * 1000, 1) AS dist_m, round(validation_score, 3) AS validation_score, tier FROM best"""
+    + f"""
+SELECT mmsi_a, mmsi_b, collision_ts, {round_sql('collision_lat', 6)} AS collision_lat,
+  {round_sql('collision_lon', 6)} AS collision_lon, {round_sql('dist_km * 1000', 1)} AS dist_m,
+  {round_sql('validation_score', 3)} AS validation_score, tier FROM best"""
 )

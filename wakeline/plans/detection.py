@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,11 @@ class Detection:
 
     @cached_property
     def despiked(self) -> DataFrame:
-        return remove_spikes(self.clean, self.cfg)
+        """Despiked pings, persisted: the pair join (both sides) and the event
+        track join read them, and recomputing means re-parsing the raw lines.
+        Memory and disk, so a large month spills instead of failing; a lost
+        block is rebuilt from lineage."""
+        return remove_spikes(self.clean, self.cfg).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def pairs(self) -> DataFrame:
