@@ -47,21 +47,27 @@ def _parsed_columns() -> dict[str, Column]:
     }
 
 
+def _parse_once(raw: DataFrame, keep: list[str], prefix: str = "") -> DataFrame:
+    """Raw columns ``keep`` plus the parsed ``mmsi, ts, lat, lon, sog`` (named
+    with ``prefix``), each parsed once per line.
+
+    The row passes through a one-element ``inline``: filters on the parsed
+    values cannot be pushed below it, so Catalyst does not copy each parsing
+    expression into every rule that reads it (a several-fold saving on the
+    scan). The whole stage stays in generated code.
+    """
+    fields = [F.col(f"`{c}`").alias(c) for c in keep]
+    fields += [v.alias(prefix + k) for k, v in _parsed_columns().items()]
+    return raw.select(F.inline(F.array(F.struct(*fields))))
+
+
 def parse_reports(raw: DataFrame) -> DataFrame:
     """One typed row per raw line: trimmed id, numeric position and speed, UTC time.
 
     Bad values become NULL and a NULL speed becomes 0; no line is dropped.
     """
-    cols = _parsed_columns()
-    return raw.select(
-        F.col("source_file"),
-        cols["mmsi"].alias("mmsi"),
-        cols["ts"].alias("ts"),
-        cols["lat"].alias("lat"),
-        cols["lon"].alias("lon"),
-        cols["sog"].alias("sog"),
-        "type_of_mobile", "navigational_status", "name", "ship_type",
-    )
+    keep = ["source_file", "type_of_mobile", "navigational_status", "name", "ship_type"]
+    return _parse_once(raw, keep).select(*PARSED_COLUMNS)
 
 
 def rejection_reason(cfg: DetectionConfig = DEFAULT, parsed: dict[str, Column] | None = None) -> Column:
@@ -101,7 +107,10 @@ def clean_pings(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
 
 def tag_reports(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
     """Raw lines, columns unchanged, plus ``reason`` (NULL when cleaning keeps the line)."""
-    return raw.withColumn("reason", rejection_reason(cfg, _parsed_columns()))
+    parsed = _parse_once(raw, raw.columns, prefix="__p_")
+    names = ("mmsi", "ts", "lat", "lon", "sog")
+    reason = rejection_reason(cfg, {k: F.col(f"__p_{k}") for k in names})
+    return parsed.withColumn("reason", reason).select(*[F.col(f"`{c}`") for c in raw.columns], "reason")
 
 
 def quarantine_reports(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
