@@ -12,9 +12,20 @@ from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT, DetectionConfig
 from wakeline.functions.geo import round_half_away_sql
-from wakeline.operators import cleaning, features, proximity, results, tracks, validation
+from wakeline.operators import (
+    cleaning,
+    encounters,
+    features,
+    incidents,
+    inventory,
+    proximity,
+    results,
+    tracks,
+    traffic,
+    validation,
+)
 from wakeline.plans.detection import Detection
-from wakeline.sources.reports import read_reports
+from wakeline.sources.reports import read_reports, read_table
 
 GRID = DetectionConfig(blocking="grid")
 
@@ -45,6 +56,34 @@ def ship_id_check(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.ship_id_check(read_reports(spark, folder))
 
 
+def input_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.input_inventory(read_reports(spark, folder))
+
+
+def late_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.late_reports(read_reports(spark, folder), read_table(spark, folder, "report_files"))
+
+
+def month_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.month_file_check(
+        read_reports(spark, folder), read_table(spark, folder, "report_files"), DEFAULT.period_start, _day_before(DEFAULT.period_end)
+    )
+
+
+def duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.duplicate_reports(detection(spark, folder).clean)
+
+
+def vessel_names(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.vessel_names(detection(spark, folder).clean)
+
+
+def _day_before(day: str) -> str:
+    import datetime as dt
+
+    return (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+
+
 # --- tracks --------------------------------------------------------------------
 
 def track_legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,6 +226,65 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return detection(spark, folder).stage_counts()
 
 
+# --- encounter analyses -------------------------------------------------------
+
+def encounter_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return encounters.encounter_hotspots(detection(spark, folder).closest)
+
+
+def vessel_encounter_history(spark: SparkSession, folder: str) -> DataFrame:
+    det = detection(spark, folder)
+    return encounters.vessel_encounter_history(det.closest, det.events)
+
+
+def encounters_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return encounters.encounters_by_day(detection(spark, folder).pairs)
+
+
+def daily_best_events(spark: SparkSession, folder: str) -> DataFrame:
+    return encounters.daily_best_events(validation.rank_encounters(detection(spark, folder).assessed))
+
+
+def silent_after_encounter(spark: SparkSession, folder: str) -> DataFrame:
+    det = detection(spark, folder)
+    return encounters.silent_after_encounter(det.events, det.tracks, det.despiked)
+
+
+def pair_encounter_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return encounters.pair_encounter_episodes(detection(spark, folder).pairs)
+
+
+def encounter_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return encounters.encounter_clusters(detection(spark, folder).closest)
+
+
+def area_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return encounters.area_occupancy(detection(spark, folder).clean)
+
+
+def approx_vessels_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.approx_vessels_per_day(detection(spark, folder).clean)
+
+
+def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.approx_speed_quantiles(detection(spark, folder).clean)
+
+
+def approx_busy_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.approx_busy_cells(detection(spark, folder).clean)
+
+
+def incident_match(spark: SparkSession, folder: str) -> DataFrame:
+    det = detection(spark, folder)
+    tiers = det.assessed.select("mmsi_a", "mmsi_b", "tier")
+    return incidents.incident_match(read_table(spark, folder, "incident_reports"), det.closest, tiers)
+
+
+def detection_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    inc = read_table(spark, folder, "incident_reports")
+    return incidents.detection_evaluation(incident_match(spark, folder), inc)
+
+
 # --- DuckDB statements that state the same results, for tests ------------------
 # Built from the per-operator CTEs; each is one statement over the views
 # ``ais_reports``, ``report_files`` and ``incident_reports``.
@@ -280,3 +378,65 @@ SELECT mmsi_a, mmsi_b, collision_ts, {round_sql('collision_lat', 6)} AS collisio
   {round_sql('collision_lon', 6)} AS collision_lon, {round_sql('dist_km * 1000', 1)} AS dist_m,
   {round_sql('validation_score', 3)} AS validation_score, tier FROM best"""
 )
+
+ENCOUNTER_HOTSPOTS_SQL = _chain(upto="closest") + """
+SELECT CAST(floor(collision_lat / 0.05) AS INTEGER) AS cell_y, CAST(floor(collision_lon / 0.05) AS INTEGER) AS cell_x,
+  count(*) AS pairs, count(*) FILTER (WHERE dist_km <= 0.1) AS under_100m, min(dist_km) AS min_dist_km
+FROM closest GROUP BY ALL"""
+VESSEL_ENCOUNTER_HISTORY_SQL = _chain(upto="events") + """,
+sided AS (
+  SELECT c.mmsi_a AS mmsi, c.mmsi_b AS partner, c.dist_km, c.collision_ts, e.mmsi_a IS NOT NULL AS top
+  FROM closest c LEFT JOIN events e USING (mmsi_a, mmsi_b)
+  UNION ALL
+  SELECT c.mmsi_b, c.mmsi_a, c.dist_km, c.collision_ts, e.mmsi_a IS NOT NULL
+  FROM closest c LEFT JOIN events e USING (mmsi_a, mmsi_b)
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY dist_km, partner) AS rn,
+  count(*) OVER (PARTITION BY mmsi) AS partners, count(*) FILTER (WHERE top) OVER (PARTITION BY mmsi) AS in_top_events
+  FROM sided)
+SELECT mmsi, partners, dist_km AS closest_km, partner AS closest_partner, collision_ts AS closest_ts, in_top_events
+FROM ranked WHERE rn = 1"""
+ENCOUNTERS_BY_DAY_SQL = _chain(upto="pairs") + """,
+dp AS (SELECT CAST(collision_ts AS DATE) AS day, * FROM pairs),
+vd AS (SELECT day, count(DISTINCT m) AS vessels FROM (SELECT day, mmsi_a AS m FROM dp UNION ALL SELECT day, mmsi_b FROM dp) GROUP BY day)
+SELECT day, count(*) AS close_pairs, count(DISTINCT (mmsi_a, mmsi_b)) AS vessel_pairs, any_value(vd.vessels) AS vessels,
+  min(dist_km) AS min_dist_km
+FROM dp JOIN vd USING (day) GROUP BY day"""
+_RANKED = f""",
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY {validation.TIER_ORDER_SQL}, {validation.RANKING_SQL}) AS INTEGER) AS rank
+  FROM assessed)"""
+DAILY_BEST_EVENTS_SQL = _chain() + _RANKED + """,
+daily AS (SELECT *, row_number() OVER (PARTITION BY CAST(collision_ts AS DATE) ORDER BY rank) AS rn
+  FROM ranked WHERE tier <> 'rejected')
+SELECT CAST(collision_ts AS DATE) AS day, mmsi_a, mmsi_b, collision_ts, dist_km, validation_score, tier
+FROM daily WHERE rn = 1"""
+PAIR_ENCOUNTER_EPISODES_SQL = _chain(upto="pairs") + """,
+gaps AS (SELECT *, CASE WHEN lag(collision_ts) OVER w IS NULL
+    OR epoch(collision_ts) - epoch(lag(collision_ts) OVER w) > 600 THEN 1 ELSE 0 END AS start
+  FROM pairs WINDOW w AS (PARTITION BY mmsi_a, mmsi_b ORDER BY collision_ts, ts_a, ts_b)),
+numbered AS (SELECT *, sum(start) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY collision_ts, ts_a, ts_b
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode_no FROM gaps)
+SELECT mmsi_a, mmsi_b, CAST(episode_no AS INTEGER) AS episode_no, min(collision_ts) AS start_ts, max(collision_ts) AS end_ts,
+  count(*) AS rows, min(dist_km) AS min_dist_km, arg_min(collision_ts, (dist_km, collision_ts)) AS closest_ts
+FROM numbered GROUP BY mmsi_a, mmsi_b, episode_no"""
+AREA_OCCUPANCY_SQL = """WITH """ + cleaning.clean_pings_cte() + """
+SELECT time_bucket(INTERVAL 1 HOUR, ts) AS hour, count(DISTINCT mmsi) AS vessels, count(*) AS pings
+FROM clean_pings GROUP BY 1"""
+_MATCH = """,
+inc AS (SELECT *, least(trim(mmsi_a), trim(mmsi_b)) AS ia, greatest(trim(mmsi_a), trim(mmsi_b)) AS ib,
+  trim(mmsi_b) IS NOT NULL AS named_b FROM incident_reports),
+matched AS (
+  SELECT i.report_id, i.outcome, c.mmsi_a IS NOT NULL AS matched, c.mmsi_a AS pair_a, c.mmsi_b AS pair_b, c.dist_km,
+    CAST(epoch(c.collision_ts) - epoch(i.reported_at) AS BIGINT) AS offset_sec,
+    CASE WHEN c.mmsi_a IS NOT NULL THEN coalesce(a.tier, 'not_ranked') END AS tier,
+    i.ia, i.ib, floor(epoch(i.reported_at) / 3600) AS hr
+  FROM inc i LEFT JOIN closest c ON i.named_b AND c.mmsi_a = i.ia AND c.mmsi_b = i.ib
+    AND abs(epoch(c.collision_ts) - epoch(i.reported_at)) <= 7200
+  LEFT JOIN assessed a ON a.mmsi_a = c.mmsi_a AND a.mmsi_b = c.mmsi_b
+)"""
+INCIDENT_MATCH_SQL = _chain() + _MATCH + """
+SELECT report_id, outcome, matched, pair_a, pair_b, dist_km, offset_sec, tier FROM matched"""
+DETECTION_EVALUATION_SQL = _chain() + _MATCH + """
+SELECT outcome, CASE WHEN matched THEN tier ELSE 'no_match' END AS detected, count(*) AS reports,
+  count(DISTINCT (ia, ib, hr)) AS incidents
+FROM matched GROUP BY ALL"""
