@@ -285,6 +285,33 @@ def detection_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.detection_evaluation(incident_match(spark, folder), inc)
 
 
+# --- persistent tables -------------------------------------------------------
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a table under the session's shared checkpoint folder."""
+    import uuid
+
+    from wakeline.session import require_checkpoint_dir
+
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def build_track_store(spark: SparkSession, folder: str) -> DataFrame:
+    from wakeline.plans.stores import build_track_store as build
+
+    path = _scratch(spark, "track_store")
+    build(detection(spark, folder).despiked, path)
+    return spark.read.parquet(path).select(*cleaning.PING_COLUMNS, "day", "seq")
+
+
+def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    from wakeline.plans.stores import ReportIngest
+
+    ingest = ReportIngest(spark, _scratch(spark, "ingest"))
+    ingest.load(read_reports(spark, folder))
+    return ingest.pings()
+
+
 # --- DuckDB statements that state the same results, for tests ------------------
 # Built from the per-operator CTEs; each is one statement over the views
 # ``ais_reports``, ``report_files`` and ``incident_reports``.
@@ -440,3 +467,10 @@ DETECTION_EVALUATION_SQL = _chain() + _MATCH + """
 SELECT outcome, CASE WHEN matched THEN tier ELSE 'no_match' END AS detected, count(*) AS reports,
   count(DISTINCT (ia, ib, hr)) AS incidents
 FROM matched GROUP BY ALL"""
+
+BUILD_TRACK_STORE_SQL = "WITH " + tracks.despiked_cte() + """
+SELECT *, CAST(ts AS DATE) AS day, row_number() OVER (PARTITION BY mmsi ORDER BY ts, lat, lon, sog, name NULLS FIRST, ship_type NULLS FIRST) AS seq FROM despiked"""
+INGEST_REPORTS_SQL = "WITH " + cleaning.tagged_reports_cte() + """
+SELECT p_mmsi AS mmsi, p_ts AS ts, p_lat AS lat, p_lon AS lon, p_sog AS sog, name, ship_type, source_file,
+  CAST(p_ts AS DATE) AS day
+FROM tagged WHERE reason IS NULL"""

@@ -102,53 +102,47 @@ class Detection:
     def stage_counts(self) -> DataFrame:
         """Rows at each stage, one row per stage, always all of them."""
         spark = self.despiked.sparkSession
-        a = self.assessed
+
+        def rows(df: DataFrame, **counts: F.Column) -> DataFrame:
+            agg = df.agg(*[c.alias(k) for k, c in counts.items()])
+            pairs = [F.struct(F.lit(k).alias("stage"), F.col(k).cast("bigint").alias("n")) for k in counts]
+            return agg.select(F.inline(F.array(*pairs)))
+
+        one = F.count(F.lit(1))
         parts = [
-            self.despiked.agg(F.count(F.lit(1)).alias("n")).select(F.lit("despiked_pings").alias("stage"), "n"),
-            self.pairs.agg(
-                F.count(F.lit(1)).alias("close_pairs"),
-                F.count_if(is_passenger_pair()).alias("passenger_pairs_dropped"),
-            ).select(F.stack(2, F.lit("close_pairs"), "close_pairs", F.lit("passenger_pairs_dropped"), "passenger_pairs_dropped").alias("stage", "n")),
-            self.closest.agg(F.count(F.lit(1)).alias("n")).select(F.lit("vessel_pairs").alias("stage"), "n"),
-            a.agg(
-                F.count(F.lit(1)).alias("events"),
-                F.count_if("is_tug_like").alias("tug"),
-                F.count_if("is_strict").alias("strict"),
-                F.count_if("is_relaxed").alias("relaxed"),
-                F.count_if("is_fallback").alias("fallback"),
-            ).select(
-                F.stack(
-                    5, F.lit("events"), "events", F.lit("tug_like_events"), "tug", F.lit("strict"), "strict",
-                    F.lit("relaxed"), "relaxed", F.lit("fallback"), "fallback",
-                ).alias("stage", "n")
+            rows(self.despiked, despiked_pings=one),
+            rows(self.pairs, close_pairs=one, passenger_pairs_dropped=F.count_if(is_passenger_pair())),
+            rows(self.closest, vessel_pairs=one),
+            rows(
+                self.assessed,
+                events=one,
+                tug_like_events=F.count_if("is_tug_like"),
+                strict=F.count_if("is_strict"),
+                relaxed=F.count_if("is_relaxed"),
+                fallback=F.count_if("is_fallback"),
             ),
         ]
         if self.raw is not None:
-            parts.append(self.raw.agg(F.count(F.lit(1)).alias("n")).select(F.lit("raw_lines").alias("stage"), "n"))
-            parts.append(self.clean.agg(F.count(F.lit(1)).alias("n")).select(F.lit("clean_pings").alias("stage"), "n"))
+            parts += [rows(self.raw, raw_lines=one), rows(self.clean, clean_pings=one)]
         counts = parts[0]
-        for p in parts[1:]:
-            counts = counts.unionByName(p)
+        for part in parts[1:]:
+            counts = counts.unionByName(part)
+        spikes = counts.agg(
+            F.sum(
+                F.when(F.col("stage") == "clean_pings", F.col("n")).when(F.col("stage") == "despiked_pings", -F.col("n"))
+            ).alias("n")
+        ).select(F.lit("spikes_removed").alias("stage"), "n")
+        if self.raw is not None:
+            counts = counts.unionByName(spikes)
         order = spark.createDataFrame(list(enumerate(STAGES)), "ord int, stage string")
-        wide = order.join(F.broadcast(counts), "stage", "left")
-        n = F.col("n")
-        clean_n = F.max(F.when(F.col("stage") == "clean_pings", n)).over(_whole())
-        desp_n = F.max(F.when(F.col("stage") == "despiked_pings", n)).over(_whole())
         return (
-            wide.withColumn("n", F.when(F.col("stage") == "spikes_removed", clean_n - desp_n).otherwise(n))
-            .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
+            order.join(counts, "stage", "left")
+            .select("stage", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "ord")
             .orderBy("ord")
-            .select("stage", "n")
+            .drop("ord")
         )
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    # A window over the twelve stage rows only.
-    return Window.partitionBy(F.lit(1))
-
-
 def detect_collisions(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
     """The most collision-like encounter as a report row with its tier, or no row."""
     return Detection(raw, cfg).report(1)
