@@ -312,6 +312,13 @@ def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.pings()
 
 
+def incremental_detection(spark: SparkSession, folder: str) -> DataFrame:
+    from wakeline.plans.incremental import IncrementalDetection
+
+    job = IncrementalDetection(spark, _scratch(spark, "incremental"))
+    return job.run(read_reports(spark, folder), read_table(spark, folder, "report_files"))
+
+
 # --- DuckDB statements that state the same results, for tests ------------------
 # Built from the per-operator CTEs; each is one statement over the views
 # ``ais_reports``, ``report_files`` and ``incident_reports``.
@@ -474,3 +481,7 @@ INGEST_REPORTS_SQL = "WITH " + cleaning.tagged_reports_cte() + """
 SELECT p_mmsi AS mmsi, p_ts AS ts, p_lat AS lat, p_lon AS lon, p_sog AS sog, name, ship_type, source_file,
   CAST(p_ts AS DATE) AS day
 FROM tagged WHERE reason IS NULL"""
+
+INCREMENTAL_DETECTION_SQL = _chain(upto="closest") + "\nSELECT " + ", ".join(
+    ["mmsi_a", "mmsi_b", "ts_a", "ts_b", "dist_km", "time_diff_sec", "collision_ts", "collision_lat", "collision_lon"]
+) + " FROM closest"
