@@ -319,6 +319,53 @@ def incremental_detection(spark: SparkSession, folder: str) -> DataFrame:
     return job.run(read_reports(spark, folder), read_table(spark, folder, "report_files"))
 
 
+# --- streaming jobs, run to the end of the table --------------------------------
+
+def _stream(spark: SparkSession, folder: str):
+    from wakeline.streaming import jobs
+
+    return jobs, jobs.read_report_stream(spark, folder, "ais_reports.parquet")
+
+
+def stream_clean_pings(spark: SparkSession, folder: str) -> DataFrame:
+    jobs, stream = _stream(spark, folder)
+    root = _scratch(spark, "stream_clean")
+    jobs.stream_clean_pings(stream, f"{root}/out", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out").select(*cleaning.PING_COLUMNS)
+
+
+def stream_area_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    jobs, stream = _stream(spark, folder)
+    root = _scratch(spark, "stream_occupancy")
+    table = jobs.VersionedTable(spark, f"{root}/state", jobs.OCCUPANCY_STATE_SCHEMA)
+    jobs.stream_area_occupancy(stream, table, f"{root}/checkpoint")
+    return jobs.area_occupancy_from(table)
+
+
+def stream_ingest_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    jobs, stream = _stream(spark, folder)
+    root = _scratch(spark, "stream_monitor")
+    table = jobs.VersionedTable(spark, f"{root}/counters", jobs.MONITOR_SCHEMA)
+    jobs.stream_ingest_monitor(stream, read_table(spark, folder, "report_files"), table, f"{root}/checkpoint")
+    return table.current()
+
+
+def stream_proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    jobs, stream = _stream(spark, folder)
+    root = _scratch(spark, "stream_pairs")
+    table = jobs.VersionedTable(spark, f"{root}/pairs", jobs.PAIR_SCHEMA)
+    jobs.stream_proximity_pairs(stream, table, f"{root}/checkpoint")
+    return table.current()
+
+
+def stream_spike_removal(spark: SparkSession, folder: str) -> DataFrame:
+    jobs, stream = _stream(spark, folder)
+    root = _scratch(spark, "stream_spikes")
+    table = jobs.VersionedTable(spark, f"{root}/pings", jobs.PING_SCHEMA)
+    jobs.stream_spike_removal(stream, table, f"{root}/checkpoint")
+    return jobs.despiked_from(table)
+
+
 # --- DuckDB statements that state the same results, for tests ------------------
 # Built from the per-operator CTEs; each is one statement over the views
 # ``ais_reports``, ``report_files`` and ``incident_reports``.
@@ -485,3 +532,14 @@ FROM tagged WHERE reason IS NULL"""
 INCREMENTAL_DETECTION_SQL = _chain(upto="closest") + "\nSELECT " + ", ".join(
     ["mmsi_a", "mmsi_b", "ts_a", "ts_b", "dist_km", "time_diff_sec", "collision_ts", "collision_lat", "collision_lon"]
 ) + " FROM closest"
+
+STREAM_CLEAN_PINGS_SQL = cleaning.CLEAN_PINGS_SQL
+STREAM_AREA_OCCUPANCY_SQL = AREA_OCCUPANCY_SQL
+STREAM_SPIKE_REMOVAL_SQL = tracks.REMOVE_SPIKES_SQL
+STREAM_PROXIMITY_PAIRS_SQL = "WITH " + cleaning.clean_pings_cte() + ",\n" + proximity.pairs_cte(source="clean_pings") + """
+SELECT mmsi_a, mmsi_b, ts_a, ts_b, time_diff_sec, dist_km, collision_ts, collision_lat, collision_lon FROM pairs"""
+STREAM_INGEST_MONITOR_SQL = "WITH " + cleaning.tagged_reports_cte() + """
+SELECT t.source_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS kept,
+  count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+  count(*) FILTER (WHERE f.file_date IS NOT NULL AND CAST(p_ts AS DATE) < f.file_date) AS late
+FROM tagged t LEFT JOIN report_files f ON f.file_name = t.source_file GROUP BY t.source_file"""
