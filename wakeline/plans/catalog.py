@@ -285,6 +285,20 @@ def detection_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.detection_evaluation(incident_match(spark, folder), inc)
 
 
+def learn_encounter_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from wakeline.operators import learning
+
+    det = detection(spark, folder)
+    return learning.learn_encounter_classifier(det.assessed, incident_match(spark, folder))
+
+
+def learn_score_weights(spark: SparkSession, folder: str) -> DataFrame:
+    from wakeline.operators import learning
+
+    det = detection(spark, folder)
+    return learning.learn_score_weights(det.assessed, incident_match(spark, folder))
+
+
 # --- persistent tables -------------------------------------------------------
 
 def _scratch(spark: SparkSession, name: str) -> str:
