@@ -1,5 +1,6 @@
 """Order-insensitive comparison of a Spark result with a DuckDB result."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -11,6 +12,8 @@ def _cell(v, digits):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, digits)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo is None else v.tz_convert(None)
     if hasattr(v, "tolist"):
