@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT, DetectionConfig
+from wakeline.operators.components import connected_components
 from wakeline.operators.features import event_sides
 from wakeline.operators.inventory import utc_date
-from wakeline.session import require_checkpoint_dir
 
 SECONDS_PER_DAY = 86400
 
@@ -174,7 +174,8 @@ def pair_encounter_episodes(pairs: DataFrame, gap_sec: int = 600) -> DataFrame:
     p = p.withColumn("_start", prev.isNull() | ((F.col("_t") - prev) > gap_sec))
     # Episode key: the start time of the latest episode start at or before the
     # row, first within the day, else carried from earlier days.
-    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame: rows with one time all see that time's start.
+    upto = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     p = p.withColumn("_ep_in_day", F.max(F.when(F.col("_start"), F.col("_t"))).over(upto))
     day_starts = p.groupBy(*pair, "_day").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_day_ep"))
     carry = by_pair.rowsBetween(Window.unboundedPreceding, -1)
@@ -197,37 +198,12 @@ def pair_encounter_episodes(pairs: DataFrame, gap_sec: int = 600) -> DataFrame:
     )
 
 
-def encounter_clusters(closest: DataFrame, max_rounds: int = 100) -> DataFrame:
+def encounter_clusters(closest: DataFrame) -> DataFrame:
     """Connected components of the close-encounter graph: each vessel with the
-    smallest id of its component and the component size.
-
-    Minimum-label propagation, one join and aggregate per round, checkpointed
-    to the session's checkpoint folder each round; it ends when no label
-    changes (rounds grow with the graph's diameter, not its size).
-    """
-    require_checkpoint_dir(closest.sparkSession)
-    edges = closest.select(F.col("mmsi_a").alias("src"), F.col("mmsi_b").alias("dst"))
-    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.checkpoint()
-    labels = edges.groupBy(F.col("src").alias("mmsi")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("cluster")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        proposed = (
-            edges.join(labels.withColumnRenamed("mmsi", "src"), "src")
-            .groupBy(F.col("dst").alias("mmsi"))
-            .agg(F.min("cluster").alias("_c"))
-        )
-        updated = (
-            labels.join(proposed, "mmsi", "left")
-            .select("mmsi", F.least("cluster", F.coalesce("_c", "cluster")).alias("cluster"), (F.col("_c") < F.col("cluster")).alias("_changed"))
-            .checkpoint()
-        )
-        labels = updated.select("mmsi", "cluster")
-        if updated.filter("_changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"clusters did not settle within {max_rounds} rounds")
+    smallest id of its component and the component size."""
+    labels = connected_components(closest, "mmsi_a", "mmsi_b").select(
+        F.col("node").alias("mmsi"), F.col("component").alias("cluster")
+    )
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster").select("mmsi", "cluster", "cluster_size")
 

@@ -59,7 +59,8 @@ def _features(df: DataFrame, with_extra: bool = True) -> DataFrame:
     cols = [e.alias(f"f_{n}") for n, _, e in SCORE_TERMS]
     if with_extra:
         cols += [e.alias(f"f_{n}") for n, e in EXTRA_FEATURES]
-    return df.select("mmsi_a", "mmsi_b", "label", *cols).fillna(0.0, subset=None)
+    names = [f"f_{n}" for n, _, _ in SCORE_TERMS] + ([f"f_{n}" for n, _ in EXTRA_FEATURES] if with_extra else [])
+    return df.select("mmsi_a", "mmsi_b", "label", *cols).fillna(0.0, subset=names)
 
 
 def _model(names: list[str]) -> Pipeline:

@@ -1,8 +1,10 @@
-"""Session helpers: where to write checkpoints."""
+"""Session helpers: where to write checkpoints and intermediate tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -24,3 +26,36 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+class ScratchTables:
+    """Intermediate tables of one run, in a fresh folder under ``spark.checkpoint.dir``.
+
+    Writing a step's result and reading it back cuts its lineage: a lost
+    executor costs a re-read, not a recomputation of every earlier step.
+    ``discard`` deletes tables that this object wrote, as soon as no later step
+    reads them.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        folder = checkpoint_dir(spark)
+        if not folder:
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
+        self.spark = spark
+        self.folder = f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._written: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet under ``name`` and return it read back."""
+        path = f"{self.folder}/{len(self._written)}-{name}"
+        df.write.parquet(path)
+        self._written[path] = name
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def discard(self, *names: str) -> None:
+        """Delete the tables written so far under these names."""
+        for path, name in self._written.items():
+            if name in names:
+                target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+                self._written[path] = ""
