@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.text_model import linear_classifier, training_documents, with_word_features
+from wakeline.llm.text_model import WordClassifier, distinct_words, training_documents
 from wakeline.llm.words import words
 from wakeline.session import ScratchTables
 from wakeline.sources.reports import read_table
@@ -36,12 +35,10 @@ def document_domains(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...
         total = sum(counts.values())
         flat = [counts.get(k, 0) / total if total else 1 / len(domains) for k in range(len(domains))]
         return measured.drop("text").withColumn("posterior", F.array(*map(F.lit, flat)))
-    train = with_word_features(training_documents(docs, known)).drop("text")
-    model = linear_classifier("domain").fit(train)
-    scored = model.transform(with_word_features(measured).drop("text"))
-    share = vector_to_array("_probability")
+    model = WordClassifier.fit(training_documents(docs, known), "domain", len(domains))
+    scored = model.transform(measured.withColumn("words", distinct_words(F.col("text"))).drop("text"), "share")
     # The model knows the classes up to the largest label it saw.
-    filled = F.transform(F.sequence(F.lit(0), F.lit(len(domains) - 1)), lambda k: F.coalesce(F.get(share, k), F.lit(0.0)))
+    filled = F.array(*[F.coalesce(F.get("share", F.lit(k)), F.lit(0.0)) for k in range(len(domains))])
     return scored.select("doc_id", "text_hash", "n_tokens", filled.alias("posterior"))
 
 

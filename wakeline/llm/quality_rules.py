@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.words import SPACES, let, words
+from wakeline.llm.words import let, shingles, words
 from wakeline.sources.reports import read_table
 
 #: A line is boilerplate of its host when more different documents than this hold it.
@@ -13,14 +13,15 @@ MAX_LINE_DOCUMENTS = 20
 #: A document is depleted when less than this share of its non-blank characters is left.
 MIN_LEFT = 0.5
 MIN_WORDS = 50
+SYMBOL = "[#*$%&|<>]"
 MAX_REPEATED_PERCENT = 50
 
 
 def repeated_words(parts: Column) -> Column:
     """How many words lie in a run of three words that the text holds twice or more.
 
-    Runs are sorted by hash with their positions; equal neighbours are repeats,
-    and overlapping runs count each word once.
+    Where any run repeats, runs are sorted by hash with their positions; equal
+    neighbours are repeats, and overlapping runs count each word once.
     """
 
     def covered(starts: Column) -> Column:
@@ -30,11 +31,9 @@ def repeated_words(parts: Column) -> Column:
             lambda total, x: total + x,
         )
 
-    def runs(w: Column) -> Column:
-        return F.transform(
-            F.slice(w, 1, F.size(w) - 2),
-            lambda x, i: F.struct(F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i")),
-        )
+    def counted(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(let(F.sort_array(placed), repeats))
 
     def repeats(s: Column) -> Column:
         twice = F.filter(
@@ -43,17 +42,17 @@ def repeated_words(parts: Column) -> Column:
         )
         return let(F.sort_array(F.transform(twice, lambda x: x["i"])), covered)
 
-    return let(parts, lambda w: F.when(F.size(w) < 4, F.lit(0)).otherwise(let(F.sort_array(runs(w)), repeats)))
+    return let(parts, lambda w: F.when(F.size(w) < 4, F.lit(0)).otherwise(let(shingles(w, 3), counted)))
 
 
-def text_lines(text: Column) -> Column:
-    """The lines of a text that hold a word, as ``(hash, chars)``: a hash of the
-    line in lower case with single spaces, and its characters other than blanks."""
+def line_hash(line: Column) -> Column:
+    """Equal for lines that differ only in case and outer blanks."""
+    return F.xxhash64(F.lower(F.trim(line)))
 
-    def line(x: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(x), SPACES, " "))
-        return F.struct(F.xxhash64(plain).alias("hash"), F.length(F.regexp_replace(x, SPACES, "")).alias("chars"))
 
+def text_lines(text: Column) -> Column:
+    """``(hash, chars)`` of each line of a text that is not blank."""
+    line = lambda x: F.struct(line_hash(x).alias("hash"), F.length(F.trim(x)).alias("chars"))
     return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), line), lambda x: x["chars"] > 0)
 
 
@@ -61,11 +60,10 @@ def base_measures(text: Column) -> Column:
     """Word, symbol and repetition counts of one text, as a struct."""
 
     def measures(w: Column) -> Column:
-        joined = F.array_join(w, "")
         return F.struct(
             F.size(w).cast("bigint").alias("n_words"),
-            F.length(joined).cast("bigint").alias("word_chars"),
-            F.length(F.regexp_replace(joined, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
+            F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
+            F.when(text.rlike(SYMBOL), F.length(F.regexp_replace(text, f"[^{SYMBOL[1:]}+", ""))).otherwise(0).cast("bigint").alias("n_symbols"),
             repeated_words(w).cast("bigint").alias("n_repeat_words"),
         )
 
@@ -146,12 +144,12 @@ def apply_quality_rules(
         "n_lines_removed",
         "chars_left",
         failed.alias("base_failed"),
-        F.when(failed, F.lit(False)).otherwise(F.col("chars_left") >= min_left * F.col("_m.word_chars")).alias("kept"),
+        F.when(failed, F.lit(False)).otherwise(F.col("chars_left") >= min_left * total("_lines")).alias("kept"),
     )
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
-    gone = lambda x: F.array_contains(removed, F.xxhash64(F.trim(F.regexp_replace(F.lower(x), SPACES, " "))))
+    gone = lambda x: F.array_contains(removed, line_hash(x))
     return F.when(F.size(removed) == 0, text).otherwise(F.array_join(F.filter(F.split(text, "\n"), lambda x: ~gone(x)), "\n"))
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.text_model import linear_classifier, training_documents, with_word_features
+from wakeline.llm.text_model import WordClassifier, distinct_words, training_documents
 from wakeline.session import ScratchTables
 from wakeline.sources.reports import read_table
 
@@ -27,35 +25,25 @@ class ClassifierChain:
 
     def __init__(self, categories: tuple[str, ...] = CATEGORIES, folds: int = FOLDS) -> None:
         self.categories, self.folds = categories, folds
-        self.models: list = []
-
-    def _inputs(self, df: DataFrame, place: int) -> DataFrame:
-        earlier = [f"p_{c}" for c in self.categories[:place]]
-        if not earlier:
-            return df.withColumn("_inputs", F.col("features"))
-        joined = VectorAssembler(inputCols=["features", *earlier], outputCol="_inputs").transform(df)
-        # The assembler names every hashed word in the column's metadata; without
-        # that, plans stay small.
-        return joined.withColumn("_inputs", F.col("_inputs").alias("_inputs", metadata={}))
-
-    def _predict(self, model, df: DataFrame, place: int) -> DataFrame:
+        self.models: list[WordClassifier | float] = []
+
+    def _predict(self, model: WordClassifier | float, rows: DataFrame, place: int) -> DataFrame:
         name = f"p_{self.categories[place]}"
         if isinstance(model, float):
-            return df.withColumn(name, F.lit(model))
-        scored = model.transform(self._inputs(df, place))
-        return scored.withColumn(name, vector_to_array("_probability")[1]).drop("_inputs", "_raw", "_probability", "_prediction")
+            return rows.withColumn(name, F.lit(model))
+        return model.transform(rows, name).withColumn(name, F.col(name)[1])
 
-    def _fit_one(self, rows: DataFrame, place: int):
+    def _fit_one(self, rows: DataFrame, place: int) -> WordClassifier | float:
         """A model, or the label's constant value where only one class (or no row) is there."""
         label = self.categories[place]
         known = rows.where(F.col(label).isNotNull())
         least, most = known.agg(F.min(label), F.max(label)).first()
         if least == most:
             return float(least or 0.0)
-        return linear_classifier(label, "_inputs").fit(self._inputs(known, place))
+        return WordClassifier.fit(known, label, numbers=tuple(f"p_{c}" for c in self.categories[:place]))
 
     def fit(self, rows: DataFrame) -> ClassifierChain:
-        """Train on ``rows`` with ``doc_id``, ``features`` and a 0/1 column for each category (null: unknown)."""
+        """Train on ``rows`` with ``doc_id``, ``words`` and a 0/1 column for each category (null: unknown)."""
         scratch = ScratchTables(rows.sparkSession, "classifier-chain")
         rows = scratch.write(rows.withColumn("_fold", F.pmod(F.xxhash64("doc_id"), F.lit(self.folds))), "rows")
         self.models = []
@@ -74,7 +62,7 @@ class ClassifierChain:
         return self
 
     def transform(self, docs: DataFrame) -> DataFrame:
-        """Add ``p_<category>`` for each category to documents with ``features``."""
+        """Add ``p_<category>`` for each category to documents with ``words``."""
         for place, model in enumerate(self.models):
             docs = self._predict(model, docs, place)
         return docs
@@ -89,8 +77,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     probability is 0. Other columns of ``docs`` are not used.
     """
     categories = labels.select("doc_id", (1 - F.col("quality")).cast("double").alias("low_quality"), F.col("toxic").cast("double").alias("toxic"))
-    chain = ClassifierChain().fit(with_word_features(training_documents(docs, categories)).drop("text"))
-    scored = chain.transform(with_word_features(docs.select("doc_id", "text")).drop("text"))
+    chain = ClassifierChain().fit(training_documents(docs, categories))
+    scored = chain.transform(docs.select("doc_id", distinct_words(F.col("text")).alias("words")))
     return scored.select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= THRESHOLD).alias("toxic"))
 
 
