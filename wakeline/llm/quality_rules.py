@@ -97,8 +97,8 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Judge every document and remove the boilerplate lines of its host.
 
-    Returns one row per input row: the input columns under ``doc``, ``clean_text``
-    without the removed lines, the base measures, ``n_lines_removed``,
+    Returns one row per input row: the input columns but the text under ``doc``,
+    ``clean_text`` (the text without the removed lines), the base measures, ``n_lines_removed``,
     ``chars_left``, ``base_failed`` and ``kept``. A document fails the base rules
     with fewer than 50 words, or when over half of its words lie in repeated
     three-word runs. It is depleted, and not kept, when the removed lines held
@@ -111,7 +111,8 @@ def apply_quality_rules(
     """
     row_key = F.xxhash64(F.col(key), F.col(host), F.col(text))
     judged = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc"),
+        F.col(text).alias("_text"),
         row_key.alias("_row"),
         F.col(host).alias("_host"),
         base_measures(F.col(text)).alias("_m"),
@@ -138,7 +139,7 @@ def apply_quality_rules(
     )
     return joined.select(
         "doc",
-        _without_lines(F.col(f"doc.`{text}`"), F.col("_removed")).alias("clean_text"),
+        _without_lines(F.col("_text"), F.col("_removed")).alias("clean_text"),
         "_m.*",
         "n_dup_lines",
         "n_lines_removed",
