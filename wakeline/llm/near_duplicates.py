@@ -26,9 +26,9 @@ TREES = 8
 #: Minwise tokens in a signature; one byte of each is kept.
 TOKENS = 128
 #: Nodes up to this size are compared exhaustively, larger ones branch.
-SMALL_NODE = 100
+SMALL_NODE = 1000
 #: Tokens that a branch is chosen by.
-BRANCH_TOKENS = 3
+BRANCH_TOKENS = 4
 #: Candidates share as much of their signatures as the limit, less 4 standard errors.
 SIGNATURE_SLACK = 0.15
 
