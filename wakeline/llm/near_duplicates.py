@@ -168,7 +168,7 @@ class SimilarityJoin:
 
         A member starts at one node per tree, named by a minwise token. First, each
         node's members are compared with its smallest id, which joins most groups of
-        copies at the cost of one comparison each. Members linked to one id share a
+        copies at the cost of one comparison each. Members linked so far share a
         label, and nodes with one label are done. Of the others, small nodes are
         compared exhaustively, across labels. Large ones compare their members with
         one of another label and branch by further tokens, until none is left.
@@ -185,10 +185,7 @@ class SimilarityJoin:
         stars = scratch.write(stars.select(F.col("first").alias("a"), F.col("id").alias("b")), "stars")
         links = self.confirmed(stars, "star-links")
 
-        labels = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("label"))
-        # A first member takes its own id, as the members linked to it do.
-        centres = links.select(F.col("a").alias("id")).distinct()
-        labels = labels.join(centres, "id", "left_anti")
+        labels = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("label"))
         labelled = signatures.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         rows = scratch.write(placed.select("path", "id").join(labelled, "id"), "level")
         found = []
