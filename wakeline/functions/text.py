@@ -16,7 +16,7 @@ NON_VESSEL_TRANSPONDERS = ["base station", "base_station", "aton", "aid to navig
 NOT_UNDER_WAY_STATES = ["at anchor", "moored"]
 
 # Passenger craft: "hsc" (high-speed craft) as a whole word, or these substrings.
-PASSENGER_PATTERN = r"(^|[^a-z0-9_])hsc([^a-z0-9_]|$)|passenger|ferry"
+PASSENGER_PATTERN = r"(?<![\p{L}0-9_])hsc(?![\p{L}0-9_])|passenger|ferry"
 # Service craft (tugs, tows, pilots, rescue), matched as substrings of the
 # lower-cased names and types; Danish "slæb"/"slaeb" (tow), "bugser" (tug),
 # "lods" (pilot).

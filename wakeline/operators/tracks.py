@@ -119,7 +119,7 @@ def remove_spikes(pings: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame
     return flagged.filter(~(F.col("isolated_spike") | F.col("terminal_spike"))).select(*pings.columns)
 
 
-def iterative_spike_removal(pings: DataFrame, cfg: DetectionConfig = DEFAULT, max_rounds: int = 1000) -> DataFrame:
+def iterative_spike_removal(pings: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
     """Remove spikes round after round until a round removes nothing.
 
     Adds ``rounds``: how many removing rounds touched each vessel. Each round is
@@ -130,7 +130,7 @@ def iterative_spike_removal(pings: DataFrame, cfg: DetectionConfig = DEFAULT, ma
 
     require_checkpoint_dir(pings.sparkSession)
     cur = pings.withColumn("rounds", F.lit(0))
-    for _ in range(max_rounds):
+    while True:  # ends, as every further round has fewer pings
         flagged = _spike_flags(_legs(with_neighbours(cur)), cfg).withColumn(
             "_spike", F.col("isolated_spike") | F.col("terminal_spike")
         )
@@ -144,7 +144,6 @@ def iterative_spike_removal(pings: DataFrame, cfg: DetectionConfig = DEFAULT, ma
             .withColumn("rounds", F.col("rounds") + F.coalesce(F.col("_hit"), F.lit(0)))
             .select(*cur.columns)
         )
-    raise RuntimeError(f"spike removal did not settle within {max_rounds} rounds")
 
 
 def vessel_activity(pings: DataFrame) -> DataFrame:

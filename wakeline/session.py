@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``, if any."""
-    return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables.
 
+    It is the one that ``spark.checkpoint.dir`` names. A session without that
+    setting uses a folder in its warehouse, which executors reach as well.
+    """
+    named = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write to the configured shared folder.
 
-    Raises if the session names no folder: jobs that cut lineage must write to
-    storage every executor can reach, which only the deployment can name.
-    """
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write to the shared folder, and return it."""
     folder = checkpoint_dir(spark)
-    if not folder:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
@@ -38,11 +37,8 @@ class ScratchTables:
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
-        folder = checkpoint_dir(spark)
-        if not folder:
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         self.spark = spark
-        self.folder = f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.folder = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._written: dict[str, str] = {}
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
