@@ -25,6 +25,9 @@ LENGTH = 200
 #: Bytes named by three rounds of triples.
 SAMPLE_BYTES = 27
 _STARTS = LENGTH - SAMPLE_BYTES + 1
+#: Strings compared together: neighbours that all hold the same ``LENGTH - BLOCK + 1`` bytes.
+BLOCK = 16
+_CORE = LENGTH - BLOCK + 1
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -43,49 +46,44 @@ def short_names(data: np.ndarray) -> np.ndarray:
     return names
 
 
-def string_names(data: np.ndarray) -> np.ndarray:
-    """A 64-bit name for the ``LENGTH`` bytes from each position, from overlapping shorter names."""
-    names = _triples(short_names(data), SAMPLE_BYTES)  # 81 bytes
-    reach = LENGTH - 3 * SAMPLE_BYTES
-    n = len(names) - reach
-    x = names[:n] * _A + names[reach // 2 : reach // 2 + n] * _B + names[reach:] * _C
-    return x ^ (x >> np.uint64(29))
+def sampled_positions(names: np.ndarray) -> np.ndarray:
+    """For each string, the first position of the smallest name in it."""
+    at = np.arange(len(names), dtype=np.int32)
 
+    def first(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.where(names[left] <= names[right], left, right)
 
-def _least(names: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of ``width`` consecutive names, for each start."""
     covered = 1
-    while 2 * covered <= width:
-        names = np.minimum(names[:-covered], names[covered:])
+    while 2 * covered <= _STARTS:
+        at = first(at[:-covered], at[covered:])
         covered *= 2
-    return np.minimum(names[: len(names) - (width - covered)], names[width - covered :]) if covered < width else names
+    rest = _STARTS - covered
+    return first(at[: len(at) - rest], at[rest:])
 
 
-def text_runs(data: bytes) -> list[tuple[int, int, int, int, bool]]:
-    """``(start, n, sample, content, periodic)`` for runs of strings with one sampled name.
+def text_runs(data: bytes) -> list[tuple[int, int, int, int, int]]:
+    """``(start, n, anchor, sample, content)`` for runs of strings with one sampled position.
 
-    ``content`` names all bytes of the run's strings; ``periodic`` tells that the
-    sampled bytes occur in it twice, so that strings of one run may be equal.
+    ``anchor`` is that position, ``sample`` names its bytes and ``content`` all
+    bytes of the run's strings. The anchor depends on a string's bytes alone, so
+    equal strings lie at equal distances from equal samples.
     """
     if len(data) < LENGTH:
         return []
     names = short_names(np.frombuffer(data, np.uint8))
-    least = _least(names, _STARTS)
-    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    ends = np.append(starts[1:], len(least))
-    samples = least[starts]
+    anchors = sampled_positions(names)
+    starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
+    ends = np.append(starts[1:], len(anchors))
+    at = anchors[starts]
     return [
-        (
-            s, e - s, v, xxhash.xxh3_64_intdigest(data[s : e + LENGTH - 1]) - 2**63,
-            bool(np.count_nonzero(names[s : e + _STARTS - 1] == u) > 1),
-        )
-        for s, e, v, u in zip(starts.tolist(), ends.tolist(), samples.view(np.int64).tolist(), samples)
+        (s, e - s, a, v, xxhash.xxh3_64_intdigest(data[s : e + LENGTH - 1], a - s) - 2**63)
+        for s, e, a, v in zip(starts.tolist(), ends.tolist(), at.tolist(), names[at].view(np.int64).tolist())
     ]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["row", "start", "n", "sample", "content", "periodic"]
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
+    names = ["row", "start", "n", "anchor", "sample", "content"]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
     for batch in batches:
         for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             if runs := text_runs((text.as_py() or "").encode()):
@@ -93,18 +91,59 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def _named_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each string of the listed runs of a text."""
+def run_blocks(data: bytes, start: int, n: int, anchor: int) -> Iterator[tuple[int, int, int, int, bytes, bytes]]:
+    """``(lag, core, nearest, farthest, before, after)`` for each block of strings of a run.
+
+    A block's strings start ``nearest`` to ``farthest`` bytes before its core, which
+    all of them contain; the core starts ``lag`` bytes before the anchor. ``core``
+    names its bytes and lag, ``before`` and ``after`` are the bytes around it.
+    """
+    for lag in range((anchor - start - n + 1) // BLOCK * BLOCK, anchor - start + 1, BLOCK):
+        core = anchor - lag
+        nearest, farthest = max(0, core - start - n + 1), min(BLOCK - 1, core - start)
+        name = xxhash.xxh3_64_intdigest(data[core : core + _CORE], lag) - 2**63
+        yield lag, name, nearest, farthest, data[core - farthest : core], data[core + _CORE : core + LENGTH - nearest]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of the listed runs of a text."""
+    names = ["sample", "content", "lag", "core", "nearest", "farthest", "before", "after"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
     for batch in batches:
         for text, runs in zip(batch.column(0), batch.column(1).to_pylist()):
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
-            for run in runs:
-                names = string_names(data[run["start"] : run["start"] + run["n"] + LENGTH - 1])
-                full = lambda key: pa.array(np.full(len(names), run[key], np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [full("sample"), full("content"), pa.array(np.arange(len(names), dtype=np.int32)), pa.array(names.view(np.int64))],
-                    ["sample", "content", "offset", "name"],
-                )
+            data = text.as_py().encode()
+            rows = [(r["sample"], r["content"], *block) for r in runs for block in run_blocks(data, r["start"], r["n"], r["anchor"])]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
+def _repeated_parts(blocks: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """``(sample, content, near, far)``: the strings of each content, by their distance
+    from the anchor, that another content holds too.
+
+    Blocks that are equal as a whole are repeated without a look inside. Only
+    blocks that share their core with a different one, at the edges of common
+    passages, are told apart string by string.
+    """
+    kind = F.xxhash64("core", "nearest", "farthest", "before", "after")
+    blocks = scratch.write(blocks.withColumn("kind", kind), "blocks")
+    kinds = blocks.groupBy("sample", "core", "kind", "lag", "nearest", "farthest", "before", "after")
+    kinds = scratch.write(kinds.agg(F.min("content").alias("content"), F.max("content").alias("last")), "kinds")
+    whole = kinds.where("content < last").select("sample", "kind")
+    whole = blocks.join(whole, ["sample", "kind"]).select(
+        "sample", "content", (F.col("lag") + F.col("nearest")).alias("near"), (F.col("lag") + F.col("farthest")).alias("far")
+    )
+    mixed = kinds.groupBy("sample", "core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("sample", "core")
+    each = kinds.join(mixed, ["sample", "core"]).withColumn("j", F.explode(F.sequence("nearest", "farthest")))
+    before = F.substring("before", F.col("farthest") - F.col("j") + 1, F.col("j"))
+    after = F.substring("after", F.lit(1), BLOCK - 1 - F.col("j"))
+    strings = each.select(
+        "sample", F.xxhash64("core", "j", before, after).alias("name"), "kind", "content",
+        (F.col("content") == F.col("last")).alias("single"), (F.col("lag") + F.col("j")).alias("near"),
+    )
+    strings = scratch.write(strings, "strings")
+    again = strings.groupBy("sample", "name").agg(F.min("kind").alias("_a"), F.max("kind").alias("_b")).where("_a < _b")
+    single = strings.where("single").join(again.select("sample", "name"), ["sample", "name"])
+    return whole.unionByName(single.select("sample", "content", "near", F.col("near").alias("far")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,41 +182,42 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     1. Strings are grouped in runs that share a sampled position. A run whose bytes
        occur again is repeated as a whole, without looking inside.
     2. Where runs differ but share the sampled bytes, one run of each content is
-       looked into: each string gets a name from names of triples, and equal names
-       are neighbours in order.
+       looked into, first by blocks of strings, then string by string.
 
     A null text counts as empty. Keys may be null; rows equal in key and text are
     repeats of each other, as any copies are.
     """
     scratch = ScratchTables(docs.sparkSession, "repeated-text")
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
-    runs = texts.select("row", "text").mapInArrow(_runs, "row long, start int, n int, sample long, content long, periodic boolean")
+    runs = texts.select("row", "text").mapInArrow(_runs, "row long, start int, n int, anchor int, sample long, content long")
     runs = scratch.write(runs, "runs")
-    shared = runs.groupBy("sample").agg(F.count(F.lit(1)).alias("times"), F.max("periodic").alias("_p")).where("times > 1 or _p")
-    runs = scratch.write(runs.join(shared.select("sample"), "sample"), "shared-runs")
+    shared = runs.groupBy("sample").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("sample")
+    runs = scratch.write(runs.join(shared, "sample"), "shared-runs")
     scratch.discard("runs")
 
     contents = runs.groupBy("sample", "content").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "n")).alias("first"), F.max("periodic").alias("periodic")
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "n", "anchor")).alias("first")
     )
     contents = scratch.write(contents, "contents")
-    differing = contents.groupBy("sample").agg(F.count(F.lit(1)).alias("kinds"), F.max("periodic").alias("_p")).where("kinds > 1 or _p")
-    examined = contents.join(differing.select("sample"), "sample").select("first.*", "sample", "content")
-    examined = examined.groupBy("row").agg(F.collect_list(F.struct("start", "n", "sample", "content")).alias("runs"))
-    found = texts.select("row", "text").join(examined.hint("shuffle_hash"), "row").dropDuplicates(["row"]).select("text", "runs")
-    strings = found.mapInArrow(_named_strings, "sample long, content long, offset int, name long")
-    strings = scratch.write(strings, "strings")
-    again = strings.groupBy("sample", "name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("sample", "name")
-    inside = strings.join(again, ["sample", "name"]).groupBy("sample", "content").agg(F.collect_list("offset").alias("offsets"))
+    differing = contents.groupBy("sample").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("sample")
+    examined = contents.join(differing, "sample").select("first.*", "sample", "content")
+    examined = examined.groupBy("row").agg(F.collect_list(F.struct("start", "n", "anchor", "sample", "content")).alias("runs"))
+    found = texts.select("row", "text").join(examined.hint("shuffle_hash"), "row").select("text", "runs")
+    blocks = found.mapInArrow(
+        _blocks, "sample long, content long, lag int, core long, nearest int, farthest int, before binary, after binary"
+    )
+    parts = _repeated_parts(blocks, scratch)
+    parts = parts.groupBy("sample", "content").agg(F.collect_list(F.struct("near", "far")).alias("parts"))
 
     span = lambda start, end: F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
     whole = runs.join(contents.where("times > 1").select("sample", "content"), ["sample", "content"])
     whole = whole.select("row", F.array(span(F.col("start"), F.col("start") + F.col("n"))).alias("spans"))
-    partly = runs.join(contents.where("times = 1").select("sample", "content"), ["sample", "content"]).join(inside, ["sample", "content"])
-    partly = partly.select("row", F.transform("offsets", lambda o: span(F.col("start") + o, F.col("start") + o + 1)).alias("spans"))
+    partly = runs.join(contents.where("times = 1").select("sample", "content"), ["sample", "content"]).join(parts, ["sample", "content"])
+    inside = F.transform("parts", lambda p: span(F.col("anchor") - p["far"], F.col("anchor") - p["near"] + 1))
+    partly = partly.select("row", inside.alias("spans"))
     ranges = whole.unionByName(partly).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("ranges"))
     ranges = scratch.write(ranges, "ranges")
-    scratch.discard("strings", "shared-runs", "contents")
+    scratch.discard("blocks", "kinds", "strings", "shared-runs", "contents")
     cut = texts.join(ranges, "row", "left").select("key", "text", "ranges")
     kind = docs.schema[key].dataType.simpleString()
     cut = cut.mapInArrow(_cut, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
