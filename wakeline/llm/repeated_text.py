@@ -46,19 +46,28 @@ def short_names(data: np.ndarray) -> np.ndarray:
     return names
 
 
-def sampled_positions(names: np.ndarray) -> np.ndarray:
-    """For each string, the first position of the smallest name in it."""
-    at = np.arange(len(names), dtype=np.int32)
-
-    def first(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.where(names[left] <= names[right], left, right)
-
+def _least(names: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of ``width`` consecutive names, for each start."""
     covered = 1
-    while 2 * covered <= _STARTS:
-        at = first(at[:-covered], at[covered:])
+    while 2 * covered <= width:
+        names = np.minimum(names[:-covered], names[covered:])
         covered *= 2
-    rest = _STARTS - covered
-    return first(at[: len(at) - rest], at[rest:])
+    rest = width - covered
+    return np.minimum(names[: len(names) - rest], names[rest:])
+
+
+def sampled_runs(names: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """``(start, end, anchor)`` for runs of strings in which the smallest name first stands at ``anchor``."""
+    least = _least(names, _STARTS)
+    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+    for start, end, name in zip(starts.tolist(), [*starts[1:].tolist(), len(least)], least[starts]):
+        places = (names[start : end + _STARTS - 1] == name).nonzero()[0] + start
+        for anchor in places.tolist():
+            following = min(end, anchor + 1)
+            yield start, following, anchor
+            start = following
+            if start == end:
+                break
 
 
 def text_runs(data: bytes) -> list[tuple[int, int, int, int, int]]:
@@ -71,13 +80,9 @@ def text_runs(data: bytes) -> list[tuple[int, int, int, int, int]]:
     if len(data) < LENGTH:
         return []
     names = short_names(np.frombuffer(data, np.uint8))
-    anchors = sampled_positions(names)
-    starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
-    ends = np.append(starts[1:], len(anchors))
-    at = anchors[starts]
     return [
-        (s, e - s, a, v, xxhash.xxh3_64_intdigest(data[s : e + LENGTH - 1], a - s) - 2**63)
-        for s, e, a, v in zip(starts.tolist(), ends.tolist(), at.tolist(), names[at].view(np.int64).tolist())
+        (s, e - s, a, int(names[a].view(np.int64)), xxhash.xxh3_64_intdigest(data[s : e + LENGTH - 1], a - s) - 2**63)
+        for s, e, a in sampled_runs(names)
     ]
 
 
