@@ -51,9 +51,9 @@ def _cells(lo: Column, hi: Column, width: float) -> Column:
     return F.explode(F.sequence(_cell(lo, width), _cell(hi, width)))
 
 
-def _blocked_sides(pings: DataFrame, cfg: DetectionConfig) -> tuple[DataFrame, DataFrame]:
+def _blocked_sides(pings: DataFrame, others: DataFrame, cfg: DetectionConfig) -> tuple[DataFrame, DataFrame]:
     a = _side(pings, "a")
-    b = _side(pings, "b")
+    b = _side(others, "b")
     w, tol, g = cfg.time_block_sec, cfg.time_tolerance_sec, cfg.grid_deg
     a = a.withColumns(
         {"_tb": _cell(F.col("sec_a"), w), "_cy": _cell(F.col("lat_a"), g), "_cx": _cell(F.col("lon_a"), g)}
@@ -76,10 +76,12 @@ def _blocked_sides(pings: DataFrame, cfg: DetectionConfig) -> tuple[DataFrame, D
     return a, b
 
 
-def proximity_join(pings: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
+def proximity_join(pings: DataFrame, cfg: DetectionConfig = DEFAULT, others: DataFrame | None = None) -> DataFrame:
     """Every (ping a, ping b) of two vessels with ``mmsi_a < mmsi_b``, at most
-    ``time_tolerance_sec`` apart and within ``collision_km``; repeats kept."""
-    a, b = _blocked_sides(pings, cfg)
+    ``time_tolerance_sec`` apart and within ``collision_km``; repeats kept.
+
+    Ping b comes from ``others`` where given, else from ``pings`` too."""
+    a, b = _blocked_sides(pings, pings if others is None else others, cfg)
     dist = haversine_km("lat_a", "lon_a", "lat_b", "lon_b")
     cond = (
         (a["_tb"] == b["_tb"])
@@ -104,15 +106,18 @@ def proximity_pairs(pings: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFra
     The de-duplication is an aggregate with map-side combining, so a pair of
     vessels alongside each other for hours does not pile into one task.
     """
-    joined = proximity_join(pings, cfg)
+    return encounter_midpoint(best_per_key(proximity_join(pings, cfg))).select(*PAIR_COLUMNS)
+
+
+def best_per_key(joined: DataFrame) -> DataFrame:
+    """The best row of each ``(mmsi_a, mmsi_b, ts_a, ts_b)``; applying it again to parts put together is safe."""
     best = F.min(
         F.struct(
             "dist_km", "lat_a", "lon_a", "lat_b", "lon_b", "sog_a", "sog_b",
             "name_a", "name_b", "ship_type_a", "ship_type_b", "sec_a", "sec_b",
         )
     ).alias("_best")
-    dedup = joined.groupBy("mmsi_a", "mmsi_b", "ts_a", "ts_b").agg(best).select("mmsi_a", "mmsi_b", "ts_a", "ts_b", "_best.*")
-    return encounter_midpoint(dedup).select(*PAIR_COLUMNS)
+    return joined.groupBy("mmsi_a", "mmsi_b", "ts_a", "ts_b").agg(best).select("mmsi_a", "mmsi_b", "ts_a", "ts_b", "_best.*")
 
 
 def encounter_midpoint(pairs: DataFrame) -> DataFrame:

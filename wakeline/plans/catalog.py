@@ -338,7 +338,7 @@ def incremental_detection(spark: SparkSession, folder: str) -> DataFrame:
 def _stream(spark: SparkSession, folder: str):
     from wakeline.streaming import jobs
 
-    return jobs, jobs.read_report_stream(spark, folder, "ais_reports.parquet")
+    return jobs, jobs.read_report_stream(spark, f"{folder}/ais_reports.parquet")
 
 
 def stream_clean_pings(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,7 +351,7 @@ def stream_clean_pings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_area_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     jobs, stream = _stream(spark, folder)
     root = _scratch(spark, "stream_occupancy")
-    table = jobs.VersionedTable(spark, f"{root}/state", jobs.OCCUPANCY_STATE_SCHEMA)
+    table = jobs.BatchTable(spark, f"{root}/state", jobs.OCCUPANCY_STATE_SCHEMA)
     jobs.stream_area_occupancy(stream, table, f"{root}/checkpoint")
     return jobs.area_occupancy_from(table)
 
@@ -359,23 +359,24 @@ def stream_area_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_monitor(spark: SparkSession, folder: str) -> DataFrame:
     jobs, stream = _stream(spark, folder)
     root = _scratch(spark, "stream_monitor")
-    table = jobs.VersionedTable(spark, f"{root}/counters", jobs.MONITOR_SCHEMA)
+    table = jobs.BatchTable(spark, f"{root}/counters", jobs.MONITOR_SCHEMA)
     jobs.stream_ingest_monitor(stream, read_table(spark, folder, "report_files"), table, f"{root}/checkpoint")
-    return table.current()
+    return jobs.ingest_counters_from(table)
 
 
 def stream_proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
     jobs, stream = _stream(spark, folder)
     root = _scratch(spark, "stream_pairs")
-    table = jobs.VersionedTable(spark, f"{root}/pairs", jobs.PAIR_SCHEMA)
-    jobs.stream_proximity_pairs(stream, table, f"{root}/checkpoint")
-    return table.current()
+    pings = jobs.BatchTable(spark, f"{root}/pings", jobs.DAY_PING_SCHEMA)
+    pairs = jobs.BatchTable(spark, f"{root}/pairs", jobs.PAIR_SCHEMA)
+    jobs.stream_proximity_pairs(stream, pings, pairs, f"{root}/checkpoint")
+    return jobs.proximity_pairs_from(pairs)
 
 
 def stream_spike_removal(spark: SparkSession, folder: str) -> DataFrame:
     jobs, stream = _stream(spark, folder)
     root = _scratch(spark, "stream_spikes")
-    table = jobs.VersionedTable(spark, f"{root}/pings", jobs.PING_SCHEMA)
+    table = jobs.BatchTable(spark, f"{root}/pings", jobs.PING_SCHEMA)
     jobs.stream_spike_removal(stream, table, f"{root}/checkpoint")
     return jobs.despiked_from(table)
 

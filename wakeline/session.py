@@ -27,6 +27,12 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there. Storage faults are raised, not taken for an absent path."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 class ScratchTables:
     """Intermediate tables of one run, in a fresh folder under ``spark.checkpoint.dir``.
 
