@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wakeline.llm import fingerprints, main_text, near_duplicates, packing, quality_rules, repeated_text, secrets
@@ -48,6 +49,29 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+@pytest.mark.parametrize("shingles_per_task", [near_duplicates.NODE_SHINGLES, 300])
+def test_loosely_linked_copies_match_brute_force(spark, monkeypatch, shingles_per_task):
+    """Copies with so many edits that each is linked to few of the others."""
+    monkeypatch.setattr(near_duplicates, "NODE_SHINGLES", shingles_per_task)
+    rng, base = random.Random(9), prose(9, 150).split()
+    texts = []
+    for k in range(120):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(2, 6)):
+            words[at] = f"edit{k}"
+        texts.append(" ".join(words))
+    sets = [set(zip(*[t.split()[i:] for i in range(5)])) for t in texts]
+    expected = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if 100 * len(x & sets[j]) >= 80 * len(x | sets[j]):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    assert 5 < len(set(expected)) < 100
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(expected))
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("false")
     assert near_duplicates.near_duplicates(none).count() == 0

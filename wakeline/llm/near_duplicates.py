@@ -27,6 +27,8 @@ TREES = 8
 TOKENS = 128
 #: Nodes up to this size are compared exhaustively, larger ones branch.
 SMALL_NODE = 1000
+#: Shingles of a small node that one task holds at once, 32 MB. The pairs of nodes with more are confirmed one by one.
+NODE_SHINGLES = 4_000_000
 #: Tokens that a branch is chosen by.
 BRANCH_TOKENS = 4
 #: Candidates share as much of their signatures as the limit, less 4 standard errors.
@@ -108,27 +110,71 @@ def sets_linked(min_percent: int):
     return compare
 
 
-def _compare_small_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs with different labels inside each row's list of members."""
+def _alike_in_nodes(members: pa.ListArray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the candidate pairs with different labels inside each list of members."""
+    node = np.repeat(np.arange(len(members)), members.value_lengths().to_numpy(zero_copy_only=False))
+    flat = members.flatten()
+    labels = flat.field("label").to_numpy(zero_copy_only=False)
+    signatures = _signatures(flat.field("signature")) if len(flat) else None
+    for apart in range(1, len(labels)):
+        near = np.flatnonzero(node[:-apart] == node[apart:])
+        if not len(near):
+            break
+        near = near[labels[near] != labels[near + apart]]
+        alike = np.concatenate([
+            (signatures[part] == signatures[part + apart]).mean(axis=1) >= least
+            for part in np.array_split(near, len(near) // 10_000 + 1)
+        ])
+        yield near[alike], near[alike] + apart
+
+
+def _candidate_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """The candidate pairs of each row's list of members."""
     for batch in batches:
-        members = batch.column(0)
-        node = np.repeat(np.arange(len(members)), members.value_lengths().to_numpy(zero_copy_only=False))
+        ids = batch.column("members").flatten().field("id").to_numpy(zero_copy_only=False)
+        for x, y in _alike_in_nodes(batch.column("members"), least):
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[x], ids[y])), pa.array(np.maximum(ids[x], ids[y]))], ["a", "b"])
+
+
+def _unsettled_members(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Of each row's list, the members in any candidate pair: at most one row per member, however many pairs."""
+    for batch in batches:
+        members = batch.column("members")
         flat = members.flatten()
-        ids, labels = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("id", "label"))
-        signatures = _signatures(flat.field("signature")) if len(flat) else None
-        for apart in range(1, len(ids)):
-            near = np.flatnonzero(node[:-apart] == node[apart:])
-            if not len(near):
-                break
-            near = near[labels[near] != labels[near + apart]]
-            alike = np.concatenate([
-                (signatures[part] == signatures[part + apart]).mean(axis=1) >= least
-                for part in np.array_split(near, len(near) // 10_000 + 1)
-            ])
-            near = near[alike]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(ids[near], ids[near + apart])), pa.array(np.maximum(ids[near], ids[near + apart]))], ["a", "b"]
-            )
+        paths = np.repeat(batch.column("path").to_numpy(zero_copy_only=False), members.value_lengths().to_numpy(zero_copy_only=False))
+        open_ = np.zeros(len(flat), bool)
+        for x, y in _alike_in_nodes(members, least):
+            open_[x] = open_[y] = True
+        kept = pa.array(np.flatnonzero(open_))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(paths[open_]), flat.field("id").take(kept), flat.field("label").take(kept)], ["path", "id", "label"]
+        )
+
+
+def _links_in_nodes(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare the full shingle sets of each row's members. One link is enough to join two labels."""
+    for batch in batches:
+        for members in batch.column("members"):
+            flat = members.values
+            ids, labels = (flat.field(name).to_numpy(zero_copy_only=False).copy() for name in ("id", "label"))
+            sets = [np.frombuffer(x.as_py(), np.uint64) for x in flat.field("shingles")]
+            sizes = np.array([len(x) for x in sets])
+            starts = np.cumsum(sizes) - sizes
+            distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            present = np.zeros(len(distinct), bool)
+            links = []
+            for k in range(len(ids) - 1):
+                own = codes[starts[k] : starts[k] + sizes[k]]
+                present[own] = True
+                common = np.add.reduceat(present[codes[starts[k + 1] :]], starts[k + 1 :] - starts[k + 1], dtype=np.int64)
+                present[own] = False
+                linked = 100 * common >= min_percent * (sizes[k] + sizes[k + 1 :] - common)
+                for other in np.flatnonzero(linked) + k + 1:
+                    if labels[k] != labels[other]:
+                        links.append((min(ids[k], ids[other]), max(ids[k], ids[other])))
+                        labels[labels == labels[other]] = labels[k]
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 @dataclass
@@ -144,18 +190,25 @@ class SimilarityJoin:
     def min_signature(self) -> float:
         return self.min_percent / 100 - SIGNATURE_SLACK
 
-    def confirmed(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    def full_sets(self, ids: DataFrame, name: str) -> DataFrame:
+        """The whole shingle set of each document of ``ids``, as bytes, and its size."""
         n = self.shingle_words
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = pa.array([shingle_set(text.as_py(), n).tobytes() for text in batch.column(1)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "shingles"])
+                found = [shingle_set(text.as_py(), n) for text in batch.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([x.tobytes() for x in found], pa.binary()), pa.array(list(map(len, found)), pa.int64())],
+                    ["id", "shingles", "n_shingles"],
+                )
 
-        ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-        wanted = self.texts.join(ids.hint("shuffle_hash"), "id").select("id", "text")
-        full = self.scratch.write(wanted.mapInArrow(sets, "id long, shingles binary"), f"{name}-sets")
+        wanted = self.texts.join(ids.distinct().hint("shuffle_hash"), "id").select("id", "text")
+        return self.scratch.write(wanted.mapInArrow(sets, "id long, shingles binary, n_shingles long"), name)
+
+    def confirmed(self, pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+        ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
+        full = self.full_sets(ids, f"{name}-sets")
         left = pairs.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
         both = left.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
         linked = both.where(sets_linked(self.min_percent)("of_a", "of_b"))
@@ -163,6 +216,30 @@ class SimilarityJoin:
         self.scratch.discard(f"{name}-sets")
         return links
 
+    def links_of_small_nodes(self, few: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Links that join the labels inside small nodes, and candidate pairs yet to confirm.
+
+        Signatures first tell which members could have a partner of another label.
+        Only those members' full sets are read and compared, inside the node, so
+        what leaves a task grows with the members and not with their pairs. Nodes
+        whose sets are too large for one task give candidate pairs instead.
+        """
+        scratch, least = self.scratch, self.min_signature
+        nodes = few.groupBy("path").agg(F.collect_list(F.struct("id", "label", "signature")).alias("members"))
+        unsettled = scratch.write(nodes.mapInArrow(partial(_unsettled_members, least=least), "path long, id long, label long"), "unsettled")
+        full = self.full_sets(unsettled.select("id"), "node-sets")
+        totals = unsettled.join(full.select("id", "n_shingles"), "id").groupBy("path").agg(F.sum("n_shingles").alias("total"))
+        totals = scratch.write(totals, "node-totals")
+        fitting = unsettled.join(totals.where(F.col("total") <= NODE_SHINGLES), "path").join(full, "id")
+        fitting = fitting.groupBy("path").agg(F.collect_list(F.struct("id", "label", "shingles")).alias("members")).select("members")
+        links = fitting.mapInArrow(partial(_links_in_nodes, min_percent=self.min_percent), "a long, b long").distinct()
+        links = scratch.write(links, "node-links")
+        heavy = few.join(totals.where(F.col("total") > NODE_SHINGLES).select("path"), "path").join(unsettled.select("path", "id"), ["path", "id"])
+        heavy = heavy.groupBy("path").agg(F.collect_list(F.struct("id", "label", "signature")).alias("members")).select("members")
+        pairs = scratch.write(heavy.mapInArrow(partial(_candidate_pairs, least=least), "a long, b long").distinct(), "candidates")
+        scratch.discard("unsettled", "node-sets", "node-totals")
+        return links, pairs
+
     def links(self, members: DataFrame) -> DataFrame:
         """Links ``(a, b)`` that connect all similar ``members`` (``id``, ``roots``, ``signature``).
 
@@ -170,7 +247,7 @@ class SimilarityJoin:
         node's members are compared with its smallest id, which joins most groups of
         copies at the cost of one comparison each. Members linked so far share a
         label, and nodes with one label are done. Of the others, small nodes are
-        compared exhaustively, across labels. Large ones compare their members with
+        compared exhaustively, across labels, by full sets. Large ones compare their members with
         one of another label and branch by further tokens, until none is left.
         """
         scratch = self.scratch
@@ -195,8 +272,9 @@ class SimilarityJoin:
             if not sizes[0]:
                 break
             few = rows.join(mixed.where(F.col("size") <= SMALL_NODE), "path")
-            few = few.groupBy("path").agg(F.collect_list(F.struct("id", "label", "signature")).alias("members")).select("members")
-            found.append(scratch.write(few.mapInArrow(partial(_compare_small_nodes, least=self.min_signature), "a long, b long").distinct(), "candidates"))
+            joined, pairs = self.links_of_small_nodes(few)
+            links = links.unionByName(joined)
+            found.append(pairs)
             if sizes[1] <= SMALL_NODE:
                 break
             many = rows.join(mixed.where(F.col("size") > SMALL_NODE), "path")
