@@ -31,6 +31,9 @@ class DetectionConfig:
     collision_km: float = 0.5
     time_tolerance_sec: int = 90
     grid_deg: float = 0.05
+    # Cell width of the exact join: a few times the reach of collision_km, so that
+    # few pings share a block and few are copied to a second one.
+    cell_deg: float = 0.02
     # "exact" finds every close pair; "grid" keeps only pairs in one grid cell.
     blocking: str = "exact"
     # Time block width of the exact join; must be positive.
@@ -62,8 +65,8 @@ class DetectionConfig:
     def __post_init__(self) -> None:
         if self.blocking not in ("exact", "grid"):
             raise ValueError(f"blocking must be 'exact' or 'grid', not {self.blocking!r}")
-        if self.time_block_sec <= 0 or self.grid_deg <= 0:
-            raise ValueError("time_block_sec and grid_deg must be positive")
+        if min(self.time_block_sec, self.grid_deg, self.cell_deg) <= 0:
+            raise ValueError("time_block_sec, grid_deg and cell_deg must be positive")
         reach = self.radius_km * 1.1 / 111.0
         if abs(self.centre_lat) + reach >= 89.0:
             raise ValueError("the study area must not touch a pole")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT, DetectionConfig
 from wakeline.functions.geo import haversine_km, haversine_sql
-from wakeline.functions.parsing import decimal_sql, parse_decimal, parse_utc_timestamp, timestamp_sql
+from wakeline.functions.parsing import decimal_sql, parse_decimal, parse_utc_timestamp, strip, strip_sql, timestamp_sql
 from wakeline.functions.text import (
     NON_VESSEL_TRANSPONDERS,
     NOT_UNDER_WAY_STATES,
@@ -39,7 +39,7 @@ def epoch_seconds(day: str) -> int:
 
 def _parsed_columns() -> dict[str, Column]:
     return {
-        "mmsi": F.trim(F.col("mmsi")),
+        "mmsi": strip(F.col("mmsi")),
         "ts": parse_utc_timestamp(F.col("timestamp")),
         "lat": parse_decimal(F.col("latitude")),
         "lon": parse_decimal(F.col("longitude")),
@@ -81,8 +81,8 @@ def rejection_reason(cfg: DetectionConfig = DEFAULT, parsed: dict[str, Column] |
     sec = F.unix_seconds(ts)
     in_range = lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
     at_null_island = (F.abs(lat) < 0.001) & (F.abs(lon) < 0.001)
-    not_vessel = F.lower(F.trim(F.col("type_of_mobile"))).isin(*NON_VESSEL_TRANSPONDERS)
-    parked = F.lower(F.trim(F.col("navigational_status"))).isin(*NOT_UNDER_WAY_STATES)
+    not_vessel = F.lower(strip(F.col("type_of_mobile"))).isin(*NON_VESSEL_TRANSPONDERS)
+    parked = F.lower(strip(F.col("navigational_status"))).isin(*NOT_UNDER_WAY_STATES)
     in_scope = (
         (sec >= epoch_seconds(cfg.period_start))
         & (sec < epoch_seconds(cfg.period_end))
@@ -140,7 +140,7 @@ def cleaning_funnel(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame
 
 def ship_id_check(raw: DataFrame) -> DataFrame:
     """Each distinct trimmed id with its line count and why it is or is not a ship id."""
-    m = F.trim(F.col("mmsi"))
+    m = strip(F.col("mmsi"))
     verdict = (
         F.when(m.isNull(), F.lit("null_id"))
         .when(F.length(m) != 9, F.lit("wrong_length"))
@@ -166,7 +166,7 @@ def _in_list(values: list[str]) -> str:
 def _parsed_cte(cfg: DetectionConfig = DEFAULT) -> str:
     return f"""parsed AS (
   SELECT *,
-    trim(mmsi) AS p_mmsi,
+    {strip_sql("mmsi")} AS p_mmsi,
     {timestamp_sql('"timestamp"')} AS p_ts,
     {decimal_sql('latitude')} AS p_lat,
     {decimal_sql('longitude')} AS p_lon,
@@ -181,8 +181,8 @@ def _reason_sql(cfg: DetectionConfig = DEFAULT) -> str:
   WHEN p_mmsi IS NULL OR p_lat IS NULL OR p_lon IS NULL OR p_ts IS NULL THEN 'malformed'
   WHEN NOT (regexp_full_match(p_mmsi, '[2-7][0-9]{{8}}') AND p_mmsi NOT IN ({_in_list(REPEATED_DIGIT_IDS)})) THEN 'bad_id'
   WHEN NOT (p_lat BETWEEN -90 AND 90 AND p_lon BETWEEN -180 AND 180) OR (abs(p_lat) < 0.001 AND abs(p_lon) < 0.001) THEN 'bad_position'
-  WHEN lower(trim(type_of_mobile)) IN ({_in_list(NON_VESSEL_TRANSPONDERS)})
-    OR lower(trim(navigational_status)) IN ({_in_list(NOT_UNDER_WAY_STATES)}) THEN 'not_under_way'
+  WHEN lower({strip_sql("type_of_mobile")}) IN ({_in_list(NON_VESSEL_TRANSPONDERS)})
+    OR lower({strip_sql("navigational_status")}) IN ({_in_list(NOT_UNDER_WAY_STATES)}) THEN 'not_under_way'
   WHEN p_sog < {cfg.min_sog_knots} THEN 'too_slow'
   WHEN NOT coalesce(p_ts >= TIMESTAMP '{cfg.period_start}' AND p_ts < TIMESTAMP '{cfg.period_end}'
     AND abs(p_lat - {cfg.centre_lat}) <= {cfg.box_half_height_deg!r}
@@ -231,11 +231,11 @@ QUARANTINE_REPORTS_SQL = f"""WITH {tagged_reports_cte()}
 SELECT {", ".join('"' + c + '"' for c in RAW_REPORT_COLUMNS)}, reason
 FROM tagged WHERE reason IS NOT NULL"""
 
-SHIP_ID_CHECK_SQL = f"""SELECT trim(mmsi) AS mmsi, count(*) AS lines,
-  CASE WHEN trim(mmsi) IS NULL THEN 'null_id'
-       WHEN length(trim(mmsi)) <> 9 THEN 'wrong_length'
-       WHEN NOT regexp_full_match(trim(mmsi), '[0-9]{{9}}') THEN 'not_digits'
-       WHEN NOT regexp_full_match(trim(mmsi), '[2-7].*') THEN 'bad_prefix'
-       WHEN trim(mmsi) IN ({_in_list(REPEATED_DIGIT_IDS)}) THEN 'repeated_digit'
+SHIP_ID_CHECK_SQL = f"""SELECT {strip_sql("mmsi")} AS mmsi, count(*) AS lines,
+  CASE WHEN {strip_sql("mmsi")} IS NULL THEN 'null_id'
+       WHEN length({strip_sql("mmsi")}) <> 9 THEN 'wrong_length'
+       WHEN NOT regexp_full_match({strip_sql("mmsi")}, '[0-9]{{9}}') THEN 'not_digits'
+       WHEN NOT regexp_full_match({strip_sql("mmsi")}, '[2-7].*') THEN 'bad_prefix'
+       WHEN {strip_sql("mmsi")} IN ({_in_list(REPEATED_DIGIT_IDS)}) THEN 'repeated_digit'
        ELSE 'ship' END AS verdict
 FROM ais_reports GROUP BY 1"""

@@ -97,9 +97,11 @@ def next_ping_after(probes: DataFrame, pings: DataFrame) -> DataFrame:
     An as-of lookup without a per-vessel window over the whole archive: probes
     and pings are sorted together within (vessel, UTC day), and probes with no
     later ping that day take the first ping of the vessel's next day with any,
-    from a small per-vessel-day summary.
+    from a small per-vessel-day summary. Pings of vessels without a probe are
+    left out before any shuffle of the archive, where the probes are few.
     """
     keys = [c for c in probes.columns if c not in ("mmsi", "after_sec")]
+    pings = pings.join(probes.select("mmsi").distinct(), "mmsi", "left_semi")
     p = pings.select(
         "mmsi", F.unix_seconds("ts").alias("_t"), F.lit(False).alias("_probe"),
         *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in keys],

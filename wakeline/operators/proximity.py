@@ -54,7 +54,7 @@ def _cells(lo: Column, hi: Column, width: float) -> Column:
 def _blocked_sides(pings: DataFrame, others: DataFrame, cfg: DetectionConfig) -> tuple[DataFrame, DataFrame]:
     a = _side(pings, "a")
     b = _side(others, "b")
-    w, tol, g = cfg.time_block_sec, cfg.time_tolerance_sec, cfg.grid_deg
+    w, tol, g = cfg.time_block_sec, cfg.time_tolerance_sec, cfg.grid_deg if cfg.blocking == "grid" else cfg.cell_deg
     a = a.withColumns(
         {"_tb": _cell(F.col("sec_a"), w), "_cy": _cell(F.col("lat_a"), g), "_cx": _cell(F.col("lon_a"), g)}
     )

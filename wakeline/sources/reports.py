@@ -44,7 +44,7 @@ def conform_schema(raw: DataFrame) -> DataFrame:
 
 
 def read_report_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read daily CSV report files as one all-string table.
+    """Read daily CSV report files as one all-string table; files of other kinds are left out.
 
     Adds ``source_file``, the file name each line came from. Files whose header
     does not match the first file's columns fail instead of being misread.
@@ -55,6 +55,7 @@ def read_report_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", False)
         .option("encoding", "UTF-8")
+        .option("pathGlobFilter", "*.csv")
         .csv(path)
     )
     raw = raw.select(*[F.col(f"`{c}`") for c in raw.columns], F.col("_metadata.file_name").alias("_source_file"))
