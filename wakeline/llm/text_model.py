@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.words import let
+from wakeline.session import ScratchTables
 
 #: Labelled documents that a classifier is fitted on, in expectation.
 TRAINING_DOCUMENTS = 20_000
@@ -32,13 +33,15 @@ def training_documents(
     """The key, ``words`` and label columns of about ``size`` labelled documents, or all if there are fewer.
 
     Documents are chosen by a hash of their key, so a rerun takes the same ones.
-    Labels with a null key match nothing.
+    Labels with a null key match nothing. The rows are written once, as fitting
+    reads them several times.
     """
     total = max(labels.count(), 1)
     chosen = F.pmod(F.xxhash64(F.lit("train"), F.col(key)), F.lit(_SHARE)) < int(_SHARE * min(1.0, size / total))
     # The sample's size bounds the broadcast side.
     found = docs.select(key, text).join(F.broadcast(labels.where(chosen)), key)
-    return found.withColumn("words", distinct_words(F.col(text))).drop(text)
+    found = found.withColumn("words", distinct_words(F.col(text))).drop(text)
+    return ScratchTables(docs.sparkSession, "training").write(found, "documents")
 
 
 def telling_words(rows: DataFrame, label: str, classes: int, size: int = VOCABULARY) -> list[str]:
