@@ -49,6 +49,12 @@ class Detection:
         if despiked is not None:
             self.__dict__["despiked"] = despiked
 
+    def store(self, stage: str, path: str) -> None:
+        """Write a stage's table to ``path``; later stages read it from there."""
+        table = getattr(self, stage)
+        table.write.mode("overwrite").parquet(path)
+        self.__dict__[stage] = table.sparkSession.read.schema(table.schema).parquet(path)
+
     @cached_property
     def clean(self) -> DataFrame:
         return clean_pings(self.raw, self.cfg)
@@ -154,7 +160,8 @@ def run_detection_job(
     """Read daily CSV report files, detect, and write every result table.
 
     Writes Parquet tables under ``output_path``: ``tracks`` (despiked pings,
-    partitioned by day, which later stages read back instead of recomputing),
+    partitioned by day), ``close_pairs`` and ``assessed_events``, which later
+    stages read back instead of recomputing, and
     ``event_report``, ``trajectories``, ``projected_tracks``, ``polylines``,
     ``extent``, ``stage_counts`` and ``cleaning_funnel``. Returns the report.
     """
@@ -171,6 +178,8 @@ def run_detection_job(
     )
     despiked = spark.read.parquet(f"{out}/tracks").drop("day")
     det = Detection(raw, cfg, despiked=despiked)
+    det.store("pairs", f"{out}/close_pairs")
+    det.store("assessed", f"{out}/assessed_events")
     report = det.report(n)
     report.write.mode("overwrite").parquet(f"{out}/event_report")
     best = spark.read.parquet(f"{out}/event_report")
