@@ -90,6 +90,25 @@ def test_quality_rules(spark):
     assert rows[-1].n_repeat_words == 120
 
 
+@pytest.mark.parametrize("changed", [None, 4])
+def test_near_copies_do_not_make_each_other_boilerplate(spark, changed):
+    """Each copy has another line changed, or all the same one. The banner, two lines long, stands in other texts too."""
+    banner = ["welcome to this site", "all rights are reserved"]
+    clean, copies = [prose(100 + k, 12) for k in range(8)], []
+    for k in range(30):
+        at = k % 8 if changed is None else changed
+        copies.append("\n".join(banner + clean[:at] + [prose(200 + k, 12)] + clean[at + 1 :]))
+    others = ["\n".join([*banner, prose(300 + k, 80)]) for k in range(30)]
+    rows = quality_rules.apply_quality_rules(documents(spark, copies + others)).collect()
+    assert all(r.kept and r.n_lines_removed == 2 and banner[0] not in r.clean_text for r in rows)
+
+
+def test_boilerplate_is_a_share_of_the_source(spark):
+    texts = ["\n".join(["seen now and then"] * (k < 25) + ["seen often"] * (k < 60) + [prose(k, 60)]) for k in range(3000)]
+    rows = quality_rules.apply_quality_rules(documents(spark, texts)).where("n_lines_removed > 0").collect()
+    assert len(rows) == 60 and all(r.n_lines_removed == 1 for r in rows)
+
+
 def test_secrets_need_structure():
     # Invented credentials.
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")

@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.words import let, shingles, words
+from wakeline.session import ScratchTables
 from wakeline.sources.reports import read_table
 
-#: A line is boilerplate of its host when more different documents than this hold it.
+#: A line is boilerplate of its host when more different documents than this hold it,
+#: and more than this share of the host's different texts.
 MAX_LINE_DOCUMENTS = 20
+MAX_LINE_SHARE = 0.01
+#: A document counts as one with its near copies when common lines make up more than
+#: this share of it. Two such documents have over half of all their text in common.
+COPIED = 2 / 3
 #: A document is depleted when less than this share of its non-blank characters is left.
 MIN_LEFT = 0.5
 MIN_WORDS = 50
@@ -76,15 +82,40 @@ def duplicate_lines(text: Column) -> Column:
     return let(full, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("bigint"))
 
 
-def frequent_lines(lines: DataFrame, limit: int) -> DataFrame:
-    """``(host, hash)`` of the lines that more than ``limit`` different documents of a host hold.
+def line_counts(lines: DataFrame, limit: int) -> DataFrame:
+    """``(host, hash, n)`` of the lines that more than ``limit`` different documents of a host hold.
 
-    ``lines`` has ``host``, ``content`` (a hash of the whole text) and ``hash``.
-    Exact copies of a text count as one document, so a text is not judged by how
-    often it was copied.
+    ``lines`` has ``host``, ``hash`` and ``content``, which is equal for texts that count as one document.
     """
     once = lines.select("host", "hash", "content").distinct()
-    return once.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).select("host", "hash")
+    return once.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit)
+
+
+def boilerplate(lines: DataFrame, scratch: ScratchTables, limit: int, share: float) -> DataFrame:
+    """``(_row, hash)`` of the lines to remove from each document.
+
+    ``lines`` has ``_row``, ``host``, ``content`` (a hash of the whole text), ``hash``
+    and ``part`` (the line's share of the text), and for each document one row
+    without a hash, which counts the host's texts.
+
+    Lines are counted twice. The first count takes each different text as a
+    document. If 30 near copies of an article are among them, all its lines are
+    common. So the second count names a text that consists mostly of common lines
+    by the least hash among its other common lines. Near copies nearly all have
+    the same, and count about once. Texts with enough lines of their own still
+    count one by one, so the lines they share are boilerplate however many stand together.
+    """
+    counts = scratch.write(line_counts(lines, limit), "line-counts")
+    least = counts.where("hash is null").select("host", F.greatest(F.lit(limit), F.col("n") * share).alias("least"))
+    common = scratch.write(counts.where("hash is not null").join(least, "host").where("n > least").select("host", "hash"), "common-lines")
+    held = lines.join(common, ["host", "hash"]).groupBy("_row", "host", "content")
+    held = scratch.write(held.agg(F.sum("part").alias("part"), F.sort_array(F.collect_set("hash")).alias("hashes")), "held-lines")
+    first, second = F.get("hashes", F.lit(0)), F.get("hashes", F.lit(1))
+    other = F.coalesce(F.when(F.col("hash") == first, second).otherwise(first), F.lit(0))
+    held = held.select("*", F.explode("hashes").alias("hash"))
+    held = held.select("_row", "host", "hash", F.when(F.col("part") > COPIED, other).otherwise(F.col("content")).alias("content"))
+    found = scratch.write(line_counts(held, limit).join(least, "host").where("n > least").select("host", "hash"), "boilerplate")
+    return held.join(found, ["host", "hash"]).select("_row", "hash")
 
 
 def apply_quality_rules(
@@ -93,6 +124,7 @@ def apply_quality_rules(
     host: str = "source",
     key: str = "doc_id",
     max_line_documents: int = MAX_LINE_DOCUMENTS,
+    max_line_share: float = MAX_LINE_SHARE,
     min_left: float = MIN_LEFT,
 ) -> DataFrame:
     """Judge every document and remove the boilerplate lines of its host.
@@ -102,7 +134,8 @@ def apply_quality_rules(
     ``chars_left``, ``base_failed`` and ``kept``. A document fails the base rules
     with fewer than 50 words, or when over half of its words lie in repeated
     three-word runs. It is depleted, and not kept, when the removed lines held
-    more than half of its characters.
+    more than half of its characters. Copies and near copies of a text count about
+    once, so a text is not judged by how often it was copied.
 
     A null text counts as empty and is not kept. A null host is a host of its
     own. Rows equal in key, host and text are judged alike, each keeping its own
@@ -119,17 +152,18 @@ def apply_quality_rules(
         duplicate_lines(F.col(text)).alias("n_dup_lines"),
         text_lines(F.col(text)).alias("_lines"),
     )
+    size = lambda xs: F.aggregate(xs, F.lit(0), lambda total, x: total + x["chars"])
+    part = lambda xs, total: F.transform(xs, lambda x: F.struct(x["hash"].alias("hash"), (x["chars"] / total).alias("part")))
+    parts = lambda xs: let(size(xs), lambda total: part(xs, total))
+    whole = F.array(F.struct(F.lit(None).cast("bigint").alias("hash"), F.lit(0.0).alias("part")))
     lines = docs.select(
         row_key.alias("_row"),
         F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit("")).alias("host"),
         F.xxhash64(F.col(text)).alias("content"),
-        F.explode(F.array_distinct(F.transform(text_lines(F.col(text)), lambda x: x["hash"]))).alias("hash"),
-    )
-    removed = (
-        lines.join(frequent_lines(lines, max_line_documents), ["host", "hash"])
-        .groupBy("_row")
-        .agg(F.collect_set("hash").alias("_removed"))
+        F.inline(F.concat(let(F.array_distinct(text_lines(F.col(text))), parts), whole)),
     )
+    scratch = ScratchTables(docs.sparkSession, "quality-rules")
+    removed = boilerplate(lines, scratch, max_line_documents, max_line_share).groupBy("_row").agg(F.collect_set("hash").alias("_removed"))
     joined = judged.join(removed, "_row", "left").withColumn("_removed", F.coalesce("_removed", F.array().cast("array<bigint>")))
     total = lambda xs: F.aggregate(xs, F.lit(0).cast("bigint"), lambda s, x: s + x["chars"])
     left = F.filter("_lines", lambda x: ~F.array_contains(F.col("_removed"), x["hash"]))
