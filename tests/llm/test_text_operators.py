@@ -120,6 +120,26 @@ def test_secrets_need_structure():
     assert secrets.redact("é token: abcdefghijkl.") == "é [secret]"
 
 
+def test_keys_are_found_however_they_are_wrapped():
+    # Invented keys: a DER sequence of two numbers, and SSH fields.
+    field = lambda x: len(x).to_bytes(4) + x
+    der = bytes([0x30, 0x81, 155, 0x02, 1, 0, 0x02, 0x81, 149]) + bytes(range(149))
+    public = field(b"ssh-ed25519") + field(bytes(range(32)))
+    private = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(public) + field(bytes(range(90)))
+    for key in (der, der[:2] + bytes([154]) + der[3:8] + bytes([148]) + der[9:-1], public, private):
+        padded = base64.b64encode(key).decode()
+        for body in (padded, padded.rstrip("=")):
+            for width in (64, 70, 1000):
+                lines = [body[i : i + width] for i in range(0, len(body), width)]
+                for wrap in ("\n", "\r\n", "\\n", "\\r\\n", "\n    "):
+                    for after in ("", "Thanks", "-----END PRIVATE KEY-----"):
+                        text = "-----BEGIN PRIVATE KEY-----" + wrap + wrap.join(lines) + wrap + after
+                        assert secrets.redact(text) == f"-----BEGIN PRIVATE KEY-----{wrap}[secret]{wrap}{after}", text
+    digest = hashlib.sha1(b"x").hexdigest().upper()
+    assert secrets.redact(f"{digest}\n{base64.b64encode(der).decode()}") == f"{digest}\n[secret]"
+    assert secrets.find_spans(base64.b64encode(der[:-30]).decode()) == []
+
+
 def test_fingerprints_estimate_resemblance(spark):
     a, b = prose(7, 900), prose(8, 900)
     rows = fingerprints.fingerprint_with_edit(documents(spark, [a, a, b, None])).orderBy("doc_id").collect()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -25,10 +24,21 @@ _ASSIGN_HINT = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECA
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-# Candidates for decoding: dotted URL-safe parts, hexadecimal, base64 (also wrapped over lines).
+# Candidates for decoding: dotted URL-safe parts, hexadecimal, base64. Base64 may be wrapped over
+# lines, which may be indented or end in a written-out \\n, as in YAML and JSON files. The letter
+# of such an escape is not part of the line after it.
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*", re.ASCII)
 _HEX_KEY = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}", re.ASCII)
+_WRAP = r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
+_LINE_END = re.compile(_WRAP)
+_BASE64 = re.compile(rf"(?:(?<!\\)|(?![nrt]))[A-Za-z0-9+/]{{40,}}(?:{_WRAP}[A-Za-z0-9+/]+)*", re.ASCII)
+_PADDING = re.compile(rf"(?:(?:{_WRAP})?=){{0,2}}")
+#: How keys start in base64: a DER sequence, a short length, and OpenSSH's name for its format.
+_KEY_STARTS = ("M", "AAAA", "b3BlbnNzaC1r")
+#: Fields of a public key by type; other types have two at least.
+_SSH_FIELDS = {b"ssh-rsa": 3, b"ssh-dss": 5, b"ecdsa-sha2-nistp256": 3, b"ecdsa-sha2-nistp384": 3, b"ecdsa-sha2-nistp521": 3}
+
+_OPENSSH = b"openssh-key-v1\0"
 
 Span = tuple[int, int, int]
 
@@ -81,35 +91,94 @@ def is_der_key(data: bytes) -> bool:
     return number_first or (tags[0] == 0x30 and tags[1] == 0x03)
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """An OpenSSH private key, or length-prefixed fields that start with a key type and fill the data."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, fields = 0, []
-    while at + 4 <= len(data) and len(fields) < 8:
-        size = int.from_bytes(data[at : at + 4])
-        if at + 4 + size > len(data):
-            return False
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-sha2-"))
+def der_length(data: bytes) -> int:
+    """The length that a DER sequence states for itself, with its header; 0 if ``data`` starts with none."""
+    if len(data) < 6 or data[0] != 0x30:
+        return 0
+    if data[1] < 0x80:
+        return 2 + data[1]
+    n = data[1] & 0x7F
+    return 2 + n + int.from_bytes(data[2 : 2 + n]) if 1 <= n <= 4 else 0
+
+
+def _ssh_fields(data: bytes, at: int, most: int) -> tuple[list[bytes], int]:
+    """Up to ``most`` length-prefixed fields from ``at`` on, as far as they fit, and their end."""
+    fields = []
+    while at + 4 <= len(data) and len(fields) < most:
+        end = at + 4 + int.from_bytes(data[at : at + 4])
+        if end > len(data):
+            break
+        fields.append(data[at + 4 : end])
+        at = end
+    return fields, at
+
+
+def ssh_key_length(data: bytes) -> int:
+    """The length of the SSH key that ``data`` starts with, or 0.
+
+    It is an OpenSSH private key, which counts even if it is cut off, or
+    length-prefixed fields of which the first names a key type.
+    """
+    if data.startswith(_OPENSSH):
+        head, at = _ssh_fields(data, len(_OPENSSH), 3)
+        keys = int.from_bytes(data[at : at + 4])
+        fields, end = _ssh_fields(data, at + 4, keys + 1)
+        return end if len(head) == 3 and len(fields) == keys + 1 else len(data)
+    fields, end = _ssh_fields(data, 0, 8)
+    if len(fields) < 2 or not fields[0].startswith((b"ssh-", b"ecdsa-sha2-")):
+        return 0
+    return end if end == len(data) or len(fields) >= _SSH_FIELDS.get(fields[0], 2) else 0
+
+
+def find_key(data: bytes) -> tuple[int, int] | None:
+    """``(length, kind)`` of the key that ``data`` starts with. What follows it does not matter."""
+    if length := ssh_key_length(data):
+        return length, len(PATTERN_KINDS) + 1
+    length = der_length(data)
+    return (length, len(PATTERN_KINDS) + 2) if length <= len(data) and is_der_key(data[:length]) else None
+
+
+def _hex_keys(text: str) -> Iterator[Span]:
+    for m in _HEX_KEY.finditer(text):
+        if key := find_key(bytes.fromhex(m[0])):
+            yield m.start(), m.start() + 2 * key[0], key[1]
+
+
+def _key_in_base64(body: str, at: int) -> tuple[int, int] | None:
+    """``(characters, kind)`` of the key at ``at``. Of a DER sequence, only the stated length is decoded."""
+    if not body.startswith(_KEY_STARTS, at):
+        return None
+    end = len(body)
+    if body[at] == "M":
+        end = at + _base64_size(der_length(base64.b64decode(body[at : at + 8])) if at + 8 <= end else 0)
+        if not at < end <= len(body):
+            return None
+    part = body[at : end - ((end - at) % 4 == 1)]
+    key = find_key(base64.b64decode(part + "=" * (-len(part) % 4)))
+    return key and (_base64_size(key[0]), key[1])
 
 
-def _structure(data: bytes) -> int | None:
-    if is_ssh_key(data):
-        return len(PATTERN_KINDS) + 1
-    return len(PATTERN_KINDS) + 2 if is_der_key(data) else None
+def _base64_size(length: int) -> int:
+    """Characters that hold so many bytes, without padding."""
+    return -(-4 * length // 3)
 
 
-def _decoded(text: str) -> Iterator[tuple[int, int, bytes]]:
-    for m in _HEX_KEY.finditer(text):
-        yield m.start(), m.end(), bytes.fromhex(m[0])
+def _base64_keys(text: str) -> Iterator[Span]:
+    """Keys that start with a line of a candidate and end where their own lengths say."""
     for m in _BASE64.finditer(text):
-        body = re.sub(r"[\r\n=]", "", m[0])
-        try:
-            yield m.start(), m.end(), base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
+        breaks = [e.span() for e in _LINE_END.finditer(text, m.start(), m.end())]
+        starts, ends = [m.start(), *(b for _, b in breaks)], [*(a for a, _ in breaks), m.end()]
+        body = "".join(text[a:b] for a, b in zip(starts, ends))
+        at = free = 0
+        for k, (start, end) in enumerate(zip(starts, ends)):
+            if at >= free and (key := _key_in_base64(body, at)):
+                free, last, left = at + key[0], k, key[0]
+                while left > ends[last] - starts[last]:
+                    left -= ends[last] - starts[last]
+                    last += 1
+                stop = starts[last] + left
+                yield start, _PADDING.match(text, stop).end() if key[0] % 4 else stop, key[1]
+            at += end - start
 
 
 def find_spans(text: str) -> list[Span]:
@@ -121,9 +190,7 @@ def find_spans(text: str) -> list[Span]:
     spans += [(m.start(), m.end(), 1) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), 2) for m in _HEX.finditer(text)]
     spans += [(m.start(), m.end(), len(PATTERN_KINDS)) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
-    for start, end, data in _decoded(text):
-        if (kind := _structure(data)) is not None:
-            spans.append((start, end, kind))
+    spans += [*_hex_keys(text), *_base64_keys(text)]
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
