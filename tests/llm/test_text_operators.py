@@ -164,3 +164,22 @@ def test_main_text_leaves_out_the_surroundings():
     assert main_text.extract(page) == "T & t Some long text here. Of."
     assert main_text.extract("") == ""
     assert main_text.extract("<p>Only &lt;text") == "Only <text"
+
+
+def test_main_text_keeps_whole_pages_without_an_article_element():
+    a, b, c, d = (prose(k, 200)[:n] for k, n in enumerate((420, 500, 480, 300)))
+    title = f"<h1>Title</h1><p>{a}</p><p>{b}</p><p>{c}</p><p>{d}</p>"
+    assert main_text.extract(title) == " ".join(["Title", a, b, c, d])
+    inline = f"<p><b>{a[:50]}</b>{a[50:90]}<i>{a[90:120]}</i>{a[120:200]}<a>{a[200:220]}</a>{a[220:]}</p><p>{b}</p><p>{c}</p><p>{d}</p>"
+    assert main_text.extract(inline) == " ".join([a, b, c, d])
+    links = "<ul>" + "<li><a href=x>Link</a></li>" * 8 + "</ul>"
+    framed = f"{links}<div><h1>Title</h1><span>By A</span></div><div><p>{a}</p><p>{b}</p><p>{c}</p><p>End.</p></div>{links}"
+    assert main_text.extract(framed) == " ".join(["Title By A", a, b, c, "End."])
+
+
+def test_main_text_looks_into_marked_wrappers():
+    text, side = prose(1, 60), "<div class=sidebar>Links</div>"
+    for inner in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+        assert main_text.extract(f'<p>Top</p><div class="content has-sidebar"><div class="no-menu">{inner}</div>{side}</div>').removeprefix("Top ") == text
+    replies = f"<div id=comments><article>{prose(2, 90)}</article></div>"
+    assert main_text.extract(f"<div><p>{text}</p></div>{replies}") == text

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -29,33 +30,75 @@ _BESIDE = re.compile(
     r"disqus|replies|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them that can rightly hold most of a page's text, and articles of their own.
+_REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
 #: Elements whose end tag may be left out: the next start tag of the second set closes them.
 _IMPLIED_END = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+#: Elements that group lines.
+_GROUPS = frozenset("article center div dl fieldset main ol section table td th ul".split())
 SMOOTHING = 1.0
+#: Dense and sparse lines are clearly apart when their characters for every tag differ by this factor.
+APART = 4.0
+
+
+@dataclass
+class _Line:
+    text: str
+    #: Tags since the line before.
+    tags: int
+    #: Number of the outermost article element around the line, 0 outside any.
+    region: int
+    #: Number of the innermost grouping element around it, 0 for the page.
+    group: int
+    heading: bool
+
+
+@dataclass
+class _Marked:
+    """An element whose class or id marks it as beside the article."""
+
+    number: int
+    outer: _Marked | None
+    replies: bool
+    #: Characters inside, and those that no marked element further inside holds.
+    size: int = 0
+    own: int = 0
+    articles: int = 0
 
 
 class _Lines(HTMLParser):
-    """Turns parser events into lines: text, tags seen since the line before, and the
-    number of the outermost article element around it (0 outside any)."""
+    """Turns parser events into lines. ``wrappers`` has the numbers of marked elements to show all the same."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
-        self.hidden = self.articles = self.region = self.tags = 0
+        self.wrappers = wrappers
+        self.open: list[tuple[str, bool, bool, int, _Marked | None]] = []
+        self.hidden = self.never = self.articles = self.region = self.tags = self.group = self.shown = 0
+        self.heading = False
+        self.inside: _Marked | None = None
+        self.marked: list[_Marked] = []
+        self.parents = [0]
         self.text: list[str] = []
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[_Line] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.region if self.articles else 0))
+            self.lines.append(_Line(text, self.tags, self.region if self.articles else 0, self.group, self.heading))
             self.tags = 0
         self.text = []
+        self.heading = False
 
     def leave(self) -> None:
-        tag, hidden = self.open.pop()
+        tag, hidden, never, self.group, outer = self.open.pop()
         self.hidden -= hidden
+        self.never -= never
+        if self.inside is not outer:
+            if outer:
+                outer.size += self.inside.size
+                outer.articles += self.inside.articles
+            self.inside = outer
         self.articles -= tag in ("article", "main")
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -70,12 +113,24 @@ class _Lines(HTMLParser):
         given = {k: v or "" for k, v in attrs}
         marked = _BESIDE.search(f"{given.get('class', '')} {given.get('id', '')}") and tag not in ("html", "body", "article", "main")
         page_header = tag == "header" and not self.articles
-        hidden = bool(tag in SKIPPED or page_header or marked or "hidden" in given or given.get("role", "").lower() in _ROLES)
+        never = bool(tag in SKIPPED or page_header or "hidden" in given or given.get("role", "").lower() in _ROLES)
+        hidden = never or bool(marked and len(self.marked) not in self.wrappers)
         if hidden and not self.hidden:
             self.end_line()
-        self.open.append((tag, hidden))
+        self.open.append((tag, hidden, never, self.group, self.inside))
         self.hidden += hidden
+        self.never += never
+        if marked:
+            names = f"{given.get('class', '')} {given.get('id', '')}"
+            self.inside = _Marked(len(self.marked), self.inside, bool(_REPLIES.search(names)))
+            self.marked.append(self.inside)
+        if tag in _GROUPS:
+            self.parents.append(self.group)
+            self.group = len(self.parents) - 1
+        self.heading = self.heading or tag in ("h1", "h2")
         if tag in ("article", "main"):
+            if self.inside and not self.never:
+                self.inside.articles += 1
             self.region += not self.articles
             self.articles += 1
 
@@ -88,7 +143,7 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.tags += not self.hidden
-        if any(name == tag for name, _ in self.open):
+        if any(x[0] == tag for x in self.open):
             while self.open[-1][0] != tag:
                 self.leave()
             self.leave()
@@ -96,20 +151,72 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.text.append(data)
+        if not self.never:
+            size = len(data.strip())
+            if self.inside:
+                self.inside.size += size
+                self.inside.own += size
+            else:
+                self.shown += size
+
+    def finish(self) -> None:
+        self.close()
+        self.end_line()
+        while self.open:
+            self.leave()
+
+    def found_wrappers(self) -> frozenset[int]:
+        """Marked elements that hold the article, such as ``<div class="content has-sidebar">``.
+
+        They contain an article element, or over half of the page's text besides
+        replies. Replies themselves are only shown if next to nothing else is there.
+        """
+        found: set[int] = set()
+        everything = self.shown + sum(m.own for m in self.marked)
+        written = self.shown + sum(m.own for m in self.marked if not m.replies)
+        for m in self.marked:
+            if m.outer and m.outer.number not in found:
+                continue
+            if m.size > 20 * (everything - m.size) if m.replies else m.articles or 2 * m.size > written:
+                found.add(m.number)
+        return frozenset(found)
+
+
+def _beside_dense(lines: list[_Line], parents: list[int], dense: np.ndarray) -> np.ndarray:
+    """Which lines stand in a grouping element that directly holds dense lines.
+
+    An element with a single line is a paragraph of the element around it. The
+    page itself holds only the lines outside all other elements.
+    """
+    count = np.bincount([line.group for line in lines], minlength=len(parents))
+    for k in range(len(parents) - 1, 0, -1):
+        count[parents[k]] += count[k]
+    home = list(range(len(parents)))
+    for k in range(1, len(parents)):
+        if count[k] == 1:
+            home[k] = home[parents[k]]
+    groups = np.array([home[line.group] for line in lines])
+    holds = np.zeros(len(parents), bool)
+    holds[groups[dense]] = True
+    for k in range(1, len(parents)):
+        holds[k] |= parents[k] > 0 and holds[parents[k]]
+    return holds[groups]
 
 
-def content_lines(lines: list[tuple[str, int, int]]) -> list[str]:
+def content_lines(lines: list[_Line], parents: list[int]) -> list[str]:
     """The lines of the page's content region.
 
     Each line's characters for every tag are smoothed with a Gaussian over its
     neighbours and split by two-means into dense and sparse lines. The article
     element with the most dense text, or the page outside any, holds the content.
-    An article counts whole; elsewhere the region runs from the first dense line
-    to the last one. Short lines inside a region stay.
+    An article counts whole. Elsewhere, lines before the first dense line and
+    after the last are left out if dense and sparse lines are clearly apart and
+    the line is in another element than dense ones. A heading right before the
+    content stays, with what follows it. ``parents`` has the element around each grouping element.
     """
     if not lines:
         return []
-    ratio = np.log1p([len(text) / max(tags, 1) for text, tags, _ in lines])
+    ratio = np.log1p([len(line.text) / max(line.tags, 1) for line in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), mode="valid")
@@ -120,20 +227,33 @@ def content_lines(lines: list[tuple[str, int, int]]) -> list[str]:
             break
         threshold = (smooth[dense].mean() + smooth[~dense].mean()) / 2
     dense = smooth >= min(threshold, smooth.max())
-    regions = np.array([region for _, _, region in lines])
-    weight = np.bincount(regions, [len(text) * d for (text, _, _), d in zip(lines, dense)])
+    regions = np.array([line.region for line in lines])
+    weight = np.bincount(regions, [len(line.text) * d for line, d in zip(lines, dense)])
     best = int(weight.argmax())
-    chosen = np.flatnonzero((regions == best) & (dense | (best > 0)))
-    return [text for text, _, region in lines[chosen[0] : chosen[-1] + 1] if region == best]
+    kept = regions == best
+    if best == 0 and not dense.all() and smooth[dense].mean() - smooth[~dense].mean() > np.log(APART):
+        core = np.flatnonzero(kept & dense)
+        content = _beside_dense(lines, parents, kept & dense)
+        content[core[0] : core[-1] + 1] = True
+        first = at = int(np.flatnonzero(kept & content)[0])
+        while at and lines[at - 1].group == lines[first - 1].group:
+            at -= 1
+            if lines[at].heading:
+                content[at:first] = True
+        kept &= content
+    return [line.text for line, k in zip(lines, kept) if k]
 
 
 def extract(html: str) -> str:
     """The main text of one page, blocks joined by one space."""
     parser = _Lines()
     parser.feed(html)
-    parser.close()
-    parser.end_line()
-    return " ".join(content_lines(parser.lines))
+    parser.finish()
+    if wrappers := parser.found_wrappers():
+        parser = _Lines(wrappers)
+        parser.feed(html)
+        parser.finish()
+    return " ".join(content_lines(parser.lines, parser.parents))
 
 
 def main_text(html: Column) -> Column:
