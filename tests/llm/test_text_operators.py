@@ -49,10 +49,11 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
-@pytest.mark.parametrize("shingles_per_task", [near_duplicates.NODE_SHINGLES, 300])
-def test_loosely_linked_copies_match_brute_force(spark, monkeypatch, shingles_per_task):
+@pytest.mark.parametrize("shingles_per_task, small_node", [(near_duplicates.NODE_SHINGLES, 1000), (300, 1000), (near_duplicates.NODE_SHINGLES, 10)])
+def test_loosely_linked_copies_match_brute_force(spark, monkeypatch, shingles_per_task, small_node):
     """Copies with so many edits that each is linked to few of the others."""
     monkeypatch.setattr(near_duplicates, "NODE_SHINGLES", shingles_per_task)
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", small_node)
     rng, base = random.Random(9), prose(9, 150).split()
     texts = []
     for k in range(120):

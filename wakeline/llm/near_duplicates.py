@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -9,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
@@ -31,6 +33,10 @@ SMALL_NODE = 1000
 NODE_SHINGLES = 4_000_000
 #: Tokens that a branch is chosen by.
 BRANCH_TOKENS = 4
+#: Children that two documents just at the limit are expected to share, at least, for each
+#: large node they share. Above 1, so that pairs are not lost level by level: at 80 %, 8
+#: roots and 3 branches miss under 1 % of them after four levels and 2 % after any number.
+SHARED_CHILDREN = 1.2
 #: Candidates share as much of their signatures as the limit, less 4 standard errors.
 SIGNATURE_SLACK = 0.15
 
@@ -190,6 +196,11 @@ class SimilarityJoin:
     def min_signature(self) -> float:
         return self.min_percent / 100 - SIGNATURE_SLACK
 
+    @property
+    def branches(self) -> int:
+        """Independent branches that each member of a large node follows."""
+        return math.ceil(SHARED_CHILDREN / (self.min_percent / 100) ** BRANCH_TOKENS)
+
     def full_sets(self, ids: DataFrame, name: str) -> DataFrame:
         """The whole shingle set of each document of ``ids``, as bytes, and its size."""
         n = self.shingle_words
@@ -248,7 +259,8 @@ class SimilarityJoin:
         copies at the cost of one comparison each. Members linked so far share a
         label, and nodes with one label are done. Of the others, small nodes are
         compared exhaustively, across labels, by full sets. Large ones compare their members with
-        one of another label and branch by further tokens, until none is left.
+        one of another label. Then labels are renewed, and each member follows several
+        branches, chosen by further tokens, until no large node has two labels.
         """
         scratch = self.scratch
         roots = members.select("id", F.explode("roots").alias("path"))
@@ -262,35 +274,26 @@ class SimilarityJoin:
         stars = scratch.write(stars.select(F.col("first").alias("a"), F.col("id").alias("b")), "stars")
         links = self.confirmed(stars, "star-links")
 
-        labels = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("label"))
-        labelled = signatures.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        rows = scratch.write(placed.select("path", "id").join(labelled, "id"), "level")
-        found = []
-        while True:
-            mixed = scratch.write(_mixed_nodes(rows), "mixed")
+        rows = scratch.write(_labelled(placed.select("path", "id").join(signatures, "id"), links), "level-0")
+        tried = stars
+        for level in itertools.count():
+            mixed = scratch.write(_mixed_nodes(rows), f"mixed-{level}")
             sizes = mixed.agg(F.count(F.lit(1)), F.max("size")).first()
             if not sizes[0]:
-                break
+                return links
             few = rows.join(mixed.where(F.col("size") <= SMALL_NODE), "path")
+            many = rows.join(mixed.where(F.col("size") > SMALL_NODE), "path")
             joined, pairs = self.links_of_small_nodes(few)
-            links = links.unionByName(joined)
-            found.append(pairs)
+            if sizes[1] > SMALL_NODE:
+                pairs = pairs.unionByName(self._across_labels(many, rows)).distinct()
+            pairs = scratch.write(pairs.join(tried, ["a", "b"], "left_anti"), f"checked-{level}")
+            links = links.unionByName(joined).unionByName(self.confirmed(pairs, f"other-links-{level}"))
             if sizes[1] <= SMALL_NODE:
-                break
-            many = rows.join(mixed.where(F.col("size") > SMALL_NODE), "path")
-            found.append(scratch.write(self._across_labels(many, rows), "candidates"))
-            digits = [F.substring("signature", F.pmod(F.xxhash64("path", F.lit(k)), F.lit(TOKENS)).cast("int") + 1, F.lit(1)) for k in range(BRANCH_TOKENS)]
-            following = many.select(F.xxhash64("path", *digits).alias("path"), "id", "label", "signature")
-            following = scratch.write(following, "next-level")
-            scratch.discard("level", "mixed")
-            rows = following
-        if not found:
-            return links
-        candidates = found[0]
-        for part in found[1:]:
-            candidates = candidates.unionByName(part)
-        candidates = candidates.distinct().join(stars, ["a", "b"], "left_anti")
-        return links.unionByName(self.confirmed(scratch.write(candidates, "checked"), "other-links"))
+                return links
+            tried = tried.unionByName(pairs)
+            following = many.select(F.explode(F.array(*map(_branch, range(self.branches)))).alias("path"), "id", "signature")
+            rows = scratch.write(_labelled(following, links), f"level-{level + 1}")
+            scratch.discard(f"level-{level}", f"mixed-{level}")
 
     def _across_labels(self, many: DataFrame, rows: DataFrame) -> DataFrame:
         """Candidates of the members of large nodes with one member each: the smallest id of the node's smallest label."""
@@ -302,6 +305,18 @@ class SimilarityJoin:
         return alike.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
+def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the label that members linked so far share."""
+    labels = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("label"))
+    return rows.join(labels, "id", "left").select("path", "id", F.coalesce("label", "id").alias("label"), "signature")
+
+
+def _branch(number: int) -> Column:
+    """The child of a node on one of its branches, by tokens chosen at random for the node and the branch."""
+    place = lambda k: F.pmod(F.xxhash64("path", F.lit(number * BRANCH_TOKENS + k)), F.lit(TOKENS)).cast("int") + 1
+    return F.xxhash64("path", F.lit(number), *[F.substring("signature", place(k), F.lit(1)) for k in range(BRANCH_TOKENS)])
+
+
 def _mixed_nodes(rows: DataFrame) -> DataFrame:
     """``(path, size)`` of the nodes whose members are not all known to belong together."""
     nodes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("label").alias("_least"), F.max("label").alias("_most"))
