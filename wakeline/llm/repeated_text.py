@@ -1,10 +1,10 @@
 """Exact removal of long passages that occur more than once in a corpus.
 
-A sampled suffix sort decides which 200-byte strings repeat. The sample covers
-differences as a difference cover does: two equal strings hold a sampled position
-at the same distance from their starts. It is chosen by content, the 27 bytes with
-the smallest name in the string, so that one position in about 90 is sampled and
-the suffixes of passages that occur once never leave their task.
+Strings of 200 bytes are grouped by an anchor and compared by 64-bit hashes; no
+suffixes are sorted. The anchor is chosen by content, the 27 bytes with the smallest
+name in the string, so equal strings have equal anchors at the same distance from
+their starts. About one position in 80 is an anchor, and only anchors are shuffled
+to find the passages that could repeat.
 """
 
 from __future__ import annotations
