@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wakeline.llm import fingerprints, main_text, near_duplicates, packing, quality_rules, repeated_text, secrets
+from wakeline.llm import fingerprints, main_text, near_duplicates, packing, quality_rules, repeated_text, secrets, token_counts
 
 SCHEMA = "doc_id long, text string, source string, doc string, _row string"
 
@@ -184,3 +184,20 @@ def test_main_text_looks_into_marked_wrappers():
         assert main_text.extract(f'<p>Top</p><div class="content has-sidebar"><div class="no-menu">{inner}</div>{side}</div>').removeprefix("Top ") == text
     replies = f"<div id=comments><article>{prose(2, 90)}</article></div>"
     assert main_text.extract(f"<div><p>{text}</p></div>{replies}") == text
+
+
+def test_token_counts_are_found_by_later_runs(spark, tmp_path, monkeypatch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / "byte_bpe_50k.json"))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    monkeypatch.setattr(token_counts, "checkpoint_dir", lambda spark: str(tmp_path / "shared"))
+    documents(spark, ["a b c", "a b c", "a", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    encode, encoded = token_counts.encode_contents, []
+    monkeypatch.setattr(token_counts, "encode_contents", lambda rows, definition: encoded.append(rows.count()) or encode(rows, definition))
+    for _ in range(2):
+        rows = token_counts.document_token_counts(spark, str(tmp_path)).collect()
+        assert {r.doc_id: r.n_tokens for r in rows} == {0: 3, 1: 3, 2: 1, 3: 0}
+    assert encoded == [3, 0]
