@@ -64,9 +64,9 @@ def test_reduced_neighbourhoods_are_complete():
         word = [rng.choice("abcdeé") for _ in range(rng.randint(1, 9))]
         other, at = list(word), rng.randrange(len(word))
         other[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "é"])
-        key, _ = spelling.neighbourhood(spelling.reduced("".join(other)))
-        assert key in spelling.neighbourhood(spelling.reduced("".join(word)))[1]
-    assert len(spelling.neighbourhood(np.array([1, 2, 1], np.uint64), 2)[1]) == 1 + 3 + 3 + 5
+        key = spelling.neighbourhood(spelling.reduced("".join(other)))[0]
+        assert key in spelling.neighbourhood(spelling.reduced("".join(word)))
+    assert len(set(spelling.neighbourhood(np.array([1, 2, 1], np.uint64), 2))) == 1 + 3 + 3 + 5
 
 
 def test_an_empty_table_gives_no_words(spark):

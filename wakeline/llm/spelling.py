@@ -26,6 +26,9 @@ MIN_LENGTH, MIN_COUNT = 6, 5
 #: A near word is a word's form when it is at least this many times as frequent.
 RATIO = 5
 SYMBOLS = 8
+#: Bits of the filter that tells most keys no word has. Its size is fixed; with very many words it lets more keys pass.
+FILTER_BITS = 1 << 26
+_BITMAP_BITS = 32_768  # of one bitmap that Spark aggregates
 #: Different words that a task counts before it hands them on.
 COUNTED_WORDS = 500_000
 
@@ -61,32 +64,58 @@ def reduced(word: str, symbols: int = SYMBOLS) -> np.ndarray:
     return ((letters * _P) >> np.uint64(40)) % np.uint64(symbols) + np.uint64(1)
 
 
-def neighbourhood(word: np.ndarray, symbols: int = SYMBOLS) -> tuple[np.uint64, np.ndarray]:
-    """The key of a reduced word, and the keys of all words at most one edit from it.
+def _parts(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the base, and the keys of a reduced word's beginnings; the last is that of the word."""
+    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(word), _P)]), dtype=np.uint64)
+    return powers, np.concatenate([[np.uint64(0)], np.cumsum(word * powers[:-1], dtype=np.uint64)])
+
+
+def neighbourhood(word: np.ndarray, symbols: int = SYMBOLS) -> np.ndarray:
+    """The keys of all words at most one edit from a reduced word, some of them repeated.
 
     Keys are polynomials of the symbols, so each edit costs one step whatever the length.
     """
-    n = len(word)
-    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, _P)]), dtype=np.uint64)
-    before = np.concatenate([[np.uint64(0)], np.cumsum(word * powers[:-1], dtype=np.uint64)])
+    powers, before = _parts(word)
     key, behind = before[-1], before[-1] - before
     every = np.arange(1, symbols + 1, dtype=np.uint64)[:, None]
     deleted = before[:-1] + behind[1:] * _INVERSE
     replaced = key + (every - word) * powers[:-1]
     inserted = before + every * powers + behind * _P
-    return key, np.unique(np.concatenate([[key], deleted, replaced.ravel(), inserted.ravel()]))
+    return np.concatenate([[key], deleted, replaced.ravel(), inserted.ravel()])
+
+
+def _own_keys(symbols: int):
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = np.array([_parts(reduced(w, symbols))[1][-1] for w in batch.column("word").to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.view(np.int64))], ["word", "n", "key"])
+
+    return keys
+
+
+def _key_filter(keyed: DataFrame) -> np.ndarray:
+    """One bit for each key that a word has, by the last bits of the key; ``FILTER_BITS`` in all."""
+    bit = F.col("key").bitwiseAND(FILTER_BITS - 1) + 1
+    maps = keyed.groupBy(F.bitmap_bucket_number(bit).alias("map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for row in maps.toLocalIterator():
+        bits[row["map"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
 
 
-def _keys(symbols: int):
+def _asked_keys(symbols: int, known):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each word with its own reduced key and those of its reduced neighbourhood."""
+        """A row for each word and key of its reduced neighbourhood that passes the filter."""
+        bits = known.value
         for batch in batches:
-            made = [neighbourhood(reduced(w, symbols), symbols) for w in batch.column("word").to_pylist()]
-            own = np.array([key for key, _ in made], np.uint64).view(np.int64)
-            ends = np.cumsum([0, *[len(around) for _, around in made]])
-            around = np.concatenate([a for _, a in made]).view(np.int64) if made else np.empty(0, np.int64)
-            columns = [batch.column("word"), batch.column("n"), pa.array(own), pa.LargeListArray.from_arrays(ends, around).cast(pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "key", "around"])
+            found = []
+            for word in batch.column("word").to_pylist():
+                around = neighbourhood(reduced(word, symbols), symbols)
+                bit = around & np.uint64(FILTER_BITS - 1)
+                found.append(np.unique(around[(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]))
+            at = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+            every = np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("word").take(at), batch.column("n").take(at), pa.array(every)], ["word", "n", "key"])
 
     return keys
 
@@ -96,11 +125,12 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
 
     Each pair comes in both directions. ``words`` has a row ``(word, n)`` for each word.
     """
-    keyed = words.select("word", "n").mapInArrow(_keys(symbols), "word string, n long, key long, around array<long>")
-    keyed = ScratchTables(words.sparkSession, "spelling-keys").write(keyed, "words")
-    asked = keyed.select("word", "n", F.explode("around").alias("key"))
-    known = keyed.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return asked.join(known, "key").where(F.levenshtein("word", "near", 1) == 1).drop("key")
+    words, schema = words.select("word", "n"), "word string, n long, key long"
+    keyed = words.mapInArrow(_own_keys(symbols), schema)
+    known = words.sparkSession.sparkContext.broadcast(_key_filter(keyed))
+    asked = words.mapInArrow(_asked_keys(symbols, known), schema)
+    others = keyed.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return asked.join(others, "key").where(F.levenshtein("word", "near", 1) == 1).drop("key")
 
 
 def spelling_variants(
