@@ -51,6 +51,9 @@ CASES = {
     "area_occupancy": catalog.AREA_OCCUPANCY_SQL,
     "incident_match": catalog.INCIDENT_MATCH_SQL,
     "detection_evaluation": catalog.DETECTION_EVALUATION_SQL,
+    "interpolated_encounters": catalog.INTERPOLATED_ENCOUNTERS_SQL,
+    "encounter_witnesses": catalog.ENCOUNTER_WITNESSES_SQL,
+    "compare_settings": catalog.COMPARE_SETTINGS_SQL,
     "build_track_store": catalog.BUILD_TRACK_STORE_SQL,
     "ingest_reports": catalog.INGEST_REPORTS_SQL,
     "stream_clean_pings": catalog.STREAM_CLEAN_PINGS_SQL,
@@ -71,7 +74,10 @@ def odd_dir(data_root):
 
 # The dirty copy (nulls, repeated rows and keys) runs the queries whose
 # statements cover every stage; the small tables run them all.
-ODD_CASES = ["cleaning_funnel", "quarantine_reports", "track_legs", "proximity_pairs", "rank_encounters", "event_report"]
+ODD_CASES = [
+    "cleaning_funnel", "quarantine_reports", "track_legs", "proximity_pairs", "rank_encounters", "event_report",
+    "interpolated_encounters", "encounter_witnesses", "compare_settings",
+]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -31,6 +31,23 @@ def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon
     return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
 
 
+# Relative padding of a reach, covering floating-point rounding of the distance test.
+_REACH_PAD = 1.001
+
+
+def reach_degrees(lat: Column | str, km: float) -> tuple[Column, Column]:
+    """How far ``km`` reaches from a place, in degrees of latitude and of longitude.
+
+    In longitude the reach grows with latitude, so it is taken at the highest
+    latitude it can touch.
+    """
+    ang = km / EARTH_RADIUS_KM
+    dlat = F.lit(math.degrees(ang) * _REACH_PAD)
+    top = F.least(F.abs(_col(lat)) + dlat, F.lit(89.9))
+    dlon = F.degrees(2 * F.asin(F.least(F.lit(1.0), F.lit(math.sin(ang / 2)) / F.cos(F.radians(top))))) * _REACH_PAD
+    return dlat, dlon
+
+
 def knots(km: Column, seconds: Column) -> Column:
     """Implied speed in knots, 0 when the time gap is not positive or missing."""
     return F.when(seconds > 0, km / KM_PER_NAUTICAL_MILE / (seconds / 3600.0)).otherwise(F.lit(0.0))

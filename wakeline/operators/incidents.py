@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.parsing import strip
+
 # An incident matches a pair's closest moment at most this far from its reported time.
 MATCH_WINDOW_SEC = 7200
 
 
 def incident_pairs(incidents: DataFrame) -> DataFrame:
     """Incidents with their vessels trimmed and put in string order as ``pair_a``, ``pair_b``."""
-    a, b = F.trim("mmsi_a"), F.trim("mmsi_b")
+    a, b = strip(F.col("mmsi_a")), strip(F.col("mmsi_b"))
     return incidents.withColumns({"_a": F.least(a, b), "_b": F.greatest(a, b), "_named_b": b.isNotNull()})
 
 

@@ -5,19 +5,17 @@ block keys ``(time block, latitude cell, longitude cell)``. Side A keeps its
 one home block; side B is copied to every block its tolerance can reach, so
 each close pair meets in exactly one block and needs no de-duplication. The
 distance and time tests then run as the join's residual inside whole-stage
-code generation. In ``grid`` mode both sides keep their home cell, which
-reproduces the original single-cell pairing.
+code generation. ``grid`` mode then keeps only pairs whose pings lie in one grid
+cell, which reproduces the original single-cell pairing.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT, DetectionConfig
-from wakeline.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_sql
+from wakeline.functions.geo import haversine_km, haversine_sql, reach_degrees
 from wakeline.functions.text import PASSENGER_PATTERN, SERVICE_CRAFT_PATTERN, joined_lower
 
 PAIR_COLUMNS = [
@@ -30,8 +28,6 @@ EVENT_COLUMNS = [
     "mmsi_a", "mmsi_b", "ts_a", "ts_b", "name_a", "name_b", "ship_type_a", "ship_type_b",
     "time_diff_sec", "dist_km", "collision_ts", "event_sec", "collision_lat", "collision_lon", "is_tug_like",
 ]
-# Relative padding of the reach, covering floating-point rounding of the distance test.
-_REACH_PAD = 1.001
 # Top-k results at most this many rows are broadcast to the joins that use them.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -54,23 +50,12 @@ def _cells(lo: Column, hi: Column, width: float) -> Column:
 def _blocked_sides(pings: DataFrame, others: DataFrame, cfg: DetectionConfig) -> tuple[DataFrame, DataFrame]:
     a = _side(pings, "a")
     b = _side(others, "b")
-    w, tol, g = cfg.time_block_sec, cfg.time_tolerance_sec, cfg.grid_deg if cfg.blocking == "grid" else cfg.cell_deg
+    w, tol, g = cfg.time_block_sec, cfg.time_tolerance_sec, cfg.cell_deg
     a = a.withColumns(
         {"_tb": _cell(F.col("sec_a"), w), "_cy": _cell(F.col("lat_a"), g), "_cx": _cell(F.col("lon_a"), g)}
     )
     b = b.withColumn("_tb", _cells(F.col("sec_b") - tol, F.col("sec_b") + tol, w))
-    if cfg.blocking == "grid":
-        b = b.withColumns({"_cy": _cell(F.col("lat_b"), g), "_cx": _cell(F.col("lon_b"), g)})
-        return a, b
-    # Angular reach of the distance limit: in latitude r/R; in longitude it grows
-    # with latitude, so it is taken at the highest latitude the reach can touch.
-    ang = cfg.collision_km / EARTH_RADIUS_KM
-    dlat = math.degrees(ang) * _REACH_PAD
-    top = F.least(F.abs(F.col("lat_b")) + dlat, F.lit(89.9))
-    dlon = (
-        F.degrees(2 * F.asin(F.least(F.lit(1.0), F.lit(math.sin(ang / 2)) / F.cos(F.radians(top)))))
-        * _REACH_PAD
-    )
+    dlat, dlon = reach_degrees("lat_b", cfg.collision_km)
     b = b.withColumn("_cy", _cells(F.col("lat_b") - dlat, F.col("lat_b") + dlat, g))
     b = b.withColumn("_cx", _cells(F.col("lon_b") - dlon, F.col("lon_b") + dlon, g))
     return a, b
@@ -106,7 +91,11 @@ def proximity_pairs(pings: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFra
     The de-duplication is an aggregate with map-side combining, so a pair of
     vessels alongside each other for hours does not pile into one task.
     """
-    return encounter_midpoint(best_per_key(proximity_join(pings, cfg))).select(*PAIR_COLUMNS)
+    best = best_per_key(proximity_join(pings, cfg))
+    if cfg.blocking == "grid":
+        for field in ("lat", "lon"):
+            best = best.where(_cell(F.col(f"{field}_a"), cfg.grid_deg) == _cell(F.col(f"{field}_b"), cfg.grid_deg))
+    return encounter_midpoint(best).select(*PAIR_COLUMNS)
 
 
 def best_per_key(joined: DataFrame) -> DataFrame:
@@ -157,18 +146,20 @@ def closest_per_pair(pairs: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFr
     return pairs.groupBy("mmsi_a", "mmsi_b").agg(best).select("mmsi_a", "mmsi_b", "_best.*").select(*CLOSEST_COLUMNS)
 
 
-def top_events(closest: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
-    """The ``candidate_limit`` closest pairs that go on to validation, with
-    ``event_sec`` and the ``is_tug_like`` flag (flagged, not removed)."""
+def all_events(closest: DataFrame) -> DataFrame:
+    """Closest moments as events: with ``event_sec`` and the ``is_tug_like`` flag (flagged, not removed)."""
     return (
-        closest.orderBy("dist_km", "time_diff_sec", "mmsi_a", "mmsi_b")
-        .limit(cfg.candidate_limit)
-        .withColumn("event_sec", F.unix_seconds("collision_ts"))
+        closest.withColumn("event_sec", F.unix_seconds("collision_ts"))
         .withColumn("is_tug_like", is_service_craft_pair())
         .select(*EVENT_COLUMNS)
     )
 
 
+def top_events(closest: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
+    """The ``candidate_limit`` closest pairs, which go on to validation."""
+    return all_events(closest.orderBy("dist_km", "time_diff_sec", "mmsi_a", "mmsi_b").limit(cfg.candidate_limit))
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
     """Broadcast ``df`` only when its row count is bounded by construction."""
     return F.broadcast(df) if max_rows is not None and max_rows <= BROADCAST_MAX_ROWS else df
@@ -201,7 +192,7 @@ def pairs_cte(cfg: DetectionConfig = DEFAULT, source: str = "despiked", name: st
     if cfg.blocking == "grid":
         g = cfg.grid_deg
         grid = (
-            f" AND floor(a.lat / {g}) = floor(b.lat / {g}) AND floor(a.lon / {g}) = floor(b.lon / {g})"
+            f" AND floor(lat_a / {g}) = floor(lat_b / {g}) AND floor(lon_a / {g}) = floor(lon_b / {g})"
         )
     return f"""{name}_raw AS (
   SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.ts AS ts_a, b.ts AS ts_b, a.lat AS lat_a, a.lon AS lon_a,
@@ -210,7 +201,7 @@ def pairs_cte(cfg: DetectionConfig = DEFAULT, source: str = "despiked", name: st
     epoch(a.ts)::BIGINT AS sec_a, epoch(b.ts)::BIGINT AS sec_b, {dist} AS dist_km
   FROM {source} a JOIN {source} b
     ON a.mmsi < b.mmsi AND abs(epoch(a.ts)::BIGINT - epoch(b.ts)::BIGINT) <= {cfg.time_tolerance_sec}
-    AND abs(a.lat - b.lat) < 0.01{grid}
+    AND abs(a.lat - b.lat) < 0.01
   WHERE {dist} <= {cfg.collision_km}
 ),
 {name}_ranked AS (
@@ -224,7 +215,7 @@ def pairs_cte(cfg: DetectionConfig = DEFAULT, source: str = "despiked", name: st
     ship_type_a, ship_type_b, abs(sec_a - sec_b) AS time_diff_sec, dist_km,
     make_timestamp(((sec_a + sec_b + 1) // 2) * 1000000) AS collision_ts,
     (lat_a + lat_b) / 2.0 AS collision_lat, (lon_a + lon_b) / 2.0 AS collision_lon
-  FROM {name}_ranked WHERE rn = 1
+  FROM {name}_ranked WHERE rn = 1{grid}
 )"""
 
 

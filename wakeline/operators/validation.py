@@ -148,7 +148,7 @@ def tier_rank(tier: Column) -> Column:
     return F.when(tier == "strict", 0).when(tier == "relaxed", 1).when(tier == "fallback", 2).otherwise(3)
 
 
-def _ranking() -> list[Column]:
+def ranking() -> list[Column]:
     return [
         F.round("validation_score", 9).desc(),
         F.col("near_dist_km").asc_nulls_last(),
@@ -166,7 +166,7 @@ def select_best(assessed: DataFrame, n: int = 1) -> DataFrame:
     non-empty tier comes first, and of the ``n`` rows taken only those of the
     first row's tier are kept (a window over those ``n`` rows alone).
     """
-    top = assessed.withColumn("_tier_rank", tier_rank(F.col("tier"))).orderBy(F.col("_tier_rank"), *_ranking()).limit(n)
+    top = assessed.withColumn("_tier_rank", tier_rank(F.col("tier"))).orderBy(F.col("_tier_rank"), *ranking()).limit(n)
     first_tier = F.min("_tier_rank").over(Window.partitionBy())
     keep = (F.col("_tier_rank") == F.col("_best")) & (F.col("tier") != "rejected")
     return top.withColumn("_best", first_tier).filter(keep).drop("_tier_rank", "_best")
@@ -178,7 +178,7 @@ def rank_encounters(assessed: DataFrame) -> DataFrame:
     A global ranking: one sorted partition, which is safe because the input is
     the top-k event set, not the pings.
     """
-    w = Window.orderBy(tier_rank(F.col("tier")), *_ranking())
+    w = Window.orderBy(tier_rank(F.col("tier")), *ranking())
     return assessed.withColumn("rank", F.row_number().over(w))
 
 

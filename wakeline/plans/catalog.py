@@ -12,22 +12,29 @@ from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT, DetectionConfig
 from wakeline.functions.geo import round_half_away_sql
+from wakeline.functions.parsing import strip_sql
 from wakeline.operators import (
     cleaning,
     encounters,
     features,
     incidents,
+    interpolation,
     inventory,
     proximity,
+    reported_pairs,
     results,
+    settings,
     tracks,
     traffic,
     validation,
+    witnesses,
 )
 from wakeline.plans.detection import Detection
 from wakeline.sources.reports import read_reports, read_table
 
 GRID = DetectionConfig(blocking="grid")
+# Every close pair is an event, for statements that check analyses without the top-k cut.
+UNCUT = DetectionConfig(candidate_limit=2**31 - 1)
 
 
 def detection(spark: SparkSession, folder: str, cfg: DetectionConfig = DEFAULT) -> Detection:
@@ -285,6 +292,34 @@ def detection_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.detection_evaluation(incident_match(spark, folder), inc)
 
 
+def interpolated_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """How close vessels came between their reports, next to the closest pair of single reports."""
+    det = detection(spark, folder)
+    return interpolation.interpolated_encounters(det.despiked, det.pairs)
+
+
+def encounter_witnesses(spark: SparkSession, folder: str) -> DataFrame:
+    """The other vessels within 5 km and ten minutes of every close encounter."""
+    det = detection(spark, folder)
+    return witnesses.encounter_witnesses(det.closest, det.despiked)
+
+
+def validate_reported_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported incidents with the encounters they could mean, validated at the time reported."""
+    det = detection(spark, folder)
+    reports = reported_pairs.conform_reports(read_table(spark, folder, "incident_reports"))
+    return reported_pairs.validate_reported_pairs(reports, det.pairs, det.despiked)
+
+
+def compare_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters accepted and reported collisions missed under 32 combinations of settings."""
+    det = detection(spark, folder)
+    feats = features.event_features(proximity.all_events(det.closest), det.despiked)
+    no_tier = det.closest.select("mmsi_a", "mmsi_b", F.lit(None).cast("string").alias("tier"))
+    matches = incidents.incident_match(read_table(spark, folder, "incident_reports"), det.closest, no_tier)
+    return settings.compare_settings(feats, matches)
+
+
 def learn_encounter_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from wakeline.operators import learning
 
@@ -518,9 +553,9 @@ FROM numbered GROUP BY mmsi_a, mmsi_b, episode_no"""
 AREA_OCCUPANCY_SQL = """WITH """ + cleaning.clean_pings_cte() + """
 SELECT time_bucket(INTERVAL 1 HOUR, ts) AS hour, count(DISTINCT mmsi) AS vessels, count(*) AS pings
 FROM clean_pings GROUP BY 1"""
-_MATCH = """,
-inc AS (SELECT *, least(trim(mmsi_a), trim(mmsi_b)) AS ia, greatest(trim(mmsi_a), trim(mmsi_b)) AS ib,
-  trim(mmsi_b) IS NOT NULL AS named_b FROM incident_reports),
+_A, _B = strip_sql("mmsi_a"), strip_sql("mmsi_b")
+_MATCH = f""",
+inc AS (SELECT *, least({_A}, {_B}) AS ia, greatest({_A}, {_B}) AS ib, {_B} IS NOT NULL AS named_b FROM incident_reports),
 matched AS (
   SELECT i.report_id, i.outcome, c.mmsi_a IS NOT NULL AS matched, c.mmsi_a AS pair_a, c.mmsi_b AS pair_b, c.dist_km,
     CAST(epoch(c.collision_ts) - epoch(i.reported_at) AS BIGINT) AS offset_sec,
@@ -537,6 +572,29 @@ SELECT outcome, CASE WHEN matched THEN tier ELSE 'no_match' END AS detected, cou
   count(DISTINCT (ia, ib, hr)) AS incidents
 FROM matched GROUP BY ALL"""
 
+INTERPOLATED_ENCOUNTERS_SQL = _chain(upto="pairs") + ",\n" + interpolation.approaches_cte() + """
+SELECT mmsi_a, mmsi_b, make_timestamp(sec * 1000000) AS cpa_ts, cpa_km, ping_dist_km
+FROM approaches LEFT JOIN (SELECT mmsi_a, mmsi_b, min(dist_km) AS ping_dist_km FROM pairs GROUP BY ALL) USING (mmsi_a, mmsi_b)"""
+ENCOUNTER_WITNESSES_SQL = _chain(upto="closest") + ",\n" + witnesses.witnesses_cte() + "\nSELECT * FROM witnesses"
+# One judgement of every event for every combination.
+COMPARE_SETTINGS_SQL = _chain(UNCUT) + _MATCH + f""",
+outcomes AS (SELECT pair_a AS mmsi_a, pair_b AS mmsi_b, bool_or(outcome = 'collision') AS collision FROM matched WHERE matched GROUP BY ALL),
+combinations AS (
+  SELECT * FROM (SELECT unnest({list(settings.MAX_DIST_M)})::INTEGER AS max_dist_m), (SELECT unnest({list(settings.MAX_NEAR_M)})::INTEGER AS max_near_m),
+    (SELECT unnest([false, true]) AS post_anomaly_required)
+),
+judged AS (
+  SELECT c.*, o.collision, e.mmsi_a IS NOT NULL AND coalesce(enough_track_context AND plausible_motion AND both_moving AND NOT is_tug_like
+    AND NOT always_close AND near_dist_km - dist_km <= {DEFAULT.max_near_minus_candidate_km}
+    AND a_collision_to_near_km <= {DEFAULT.max_collision_to_near_km} AND b_collision_to_near_km <= {DEFAULT.max_collision_to_near_km}
+    AND dist_km <= max_dist_m / 1000 AND near_dist_km <= max_near_m / 1000
+    AND (NOT both_continue_normally_after OR NOT post_anomaly_required), false) AS passes
+  FROM combinations c LEFT JOIN (assessed e LEFT JOIN outcomes o USING (mmsi_a, mmsi_b)) ON true
+)
+SELECT max_dist_m, max_near_m, post_anomaly_required, count_if(passes) AS accepted, count_if(passes AND collision) AS collisions_accepted,
+  count_if(NOT passes AND collision) AS collisions_missed, count_if(passes AND NOT collision) AS others_accepted
+FROM judged GROUP BY ALL"""
+
 BUILD_TRACK_STORE_SQL = "WITH " + tracks.despiked_cte() + """
 SELECT *, CAST(ts AS DATE) AS day, row_number() OVER (PARTITION BY mmsi ORDER BY ts, lat, lon, sog, name NULLS FIRST, ship_type NULLS FIRST) AS seq FROM despiked"""
 INGEST_REPORTS_SQL = "WITH " + cleaning.tagged_reports_cte() + """
