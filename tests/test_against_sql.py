@@ -60,6 +60,7 @@ CASES = {
     "stream_area_occupancy": catalog.STREAM_AREA_OCCUPANCY_SQL,
     "stream_ingest_monitor": catalog.STREAM_INGEST_MONITOR_SQL,
     "stream_proximity_pairs": catalog.STREAM_PROXIMITY_PAIRS_SQL,
+    "stream_encounter_alerts": catalog.STREAM_ENCOUNTER_ALERTS_SQL,
     "stream_spike_removal": catalog.STREAM_SPIKE_REMOVAL_SQL,
 }
 

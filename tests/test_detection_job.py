@@ -1,7 +1,10 @@
 """The whole detection job, from CSV files to its result tables."""
 
+from wakeline.operators.cleaning import clean_pings
+from wakeline.operators.tracks import remove_spikes
 from wakeline.plans.detection import detect_collisions, run_detection_job
-from wakeline.sources.reports import read_reports
+from wakeline.plans.stores import build_track_store, read_track_store
+from wakeline.sources.reports import read_report_csv, read_reports
 
 
 def test_job_from_csv_files_gives_the_report_of_the_stored_table(spark, small_dir, tmp_path):
@@ -14,3 +17,11 @@ def test_job_from_csv_files_gives_the_report_of_the_stored_table(spark, small_di
     counts = {r.stage: r.n for r in spark.read.parquet(f"{out}/stage_counts").collect()}
     assert counts["raw_lines"] == raw.count()
     assert counts["close_pairs"] == spark.read.parquet(f"{out}/close_pairs").count() > 0
+
+
+def test_a_month_without_kept_reports_gives_empty_tables(spark, tmp_path):
+    # A made-up line of a vessel at anchor.
+    (tmp_path / "day.csv").write_text("# Timestamp,MMSI,Latitude,Longitude,Navigational status\n05/12/2021 12:00:00,219000001,55.2,14.5,At anchor\n")
+    assert run_detection_job(spark, str(tmp_path), str(tmp_path / "out")).count() == 0
+    build_track_store(remove_spikes(clean_pings(read_report_csv(spark, str(tmp_path)))), str(tmp_path / "store"))
+    assert read_track_store(spark, str(tmp_path / "store")).count() == 0

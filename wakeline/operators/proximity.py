@@ -133,8 +133,9 @@ def is_service_craft_pair() -> Column:
     return text.rlike(SERVICE_CRAFT_PATTERN)
 
 
-def closest_per_pair(pairs: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
-    """Each vessel pair's single closest moment, passenger ping pairs dropped first.
+def closest_per_pair(pairs: DataFrame, cfg: DetectionConfig = DEFAULT, *by: str) -> DataFrame:
+    """Each vessel pair's single closest moment, for each value of ``by`` where given,
+    passenger ping pairs dropped first.
 
     Least distance, then time gap, then event time, then ping times. An
     aggregate, not a window: partial minima are combined before the shuffle.
@@ -143,7 +144,8 @@ def closest_per_pair(pairs: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFr
         pairs = pairs.filter(~is_passenger_pair())
     rest = [c for c in CLOSEST_COLUMNS if c not in ("mmsi_a", "mmsi_b", "dist_km", "time_diff_sec", "collision_ts", "ts_a", "ts_b")]
     best = F.min(F.struct("dist_km", "time_diff_sec", "collision_ts", "ts_a", "ts_b", *rest)).alias("_best")
-    return pairs.groupBy("mmsi_a", "mmsi_b").agg(best).select("mmsi_a", "mmsi_b", "_best.*").select(*CLOSEST_COLUMNS)
+    closest = pairs.groupBy("mmsi_a", "mmsi_b", *by).agg(best)
+    return closest.select("mmsi_a", "mmsi_b", *by, "_best.*").select(*CLOSEST_COLUMNS, *by)
 
 
 def all_events(closest: DataFrame) -> DataFrame:

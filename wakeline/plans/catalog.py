@@ -347,10 +347,11 @@ def _scratch(spark: SparkSession, name: str) -> str:
 
 def build_track_store(spark: SparkSession, folder: str) -> DataFrame:
     from wakeline.plans.stores import build_track_store as build
+    from wakeline.plans.stores import read_track_store
 
     path = _scratch(spark, "track_store")
     build(detection(spark, folder).despiked, path)
-    return spark.read.parquet(path).select(*cleaning.PING_COLUMNS, "day", "seq")
+    return read_track_store(spark, path).select(*cleaning.PING_COLUMNS, "day", "seq")
 
 
 def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,11 +410,23 @@ def stream_proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_spike_removal(spark: SparkSession, folder: str) -> DataFrame:
+    from wakeline.plans.incremental import TrackStore
+
     jobs, stream = _stream(spark, folder)
     root = _scratch(spark, "stream_spikes")
-    table = jobs.BatchTable(spark, f"{root}/pings", jobs.PING_SCHEMA)
-    jobs.stream_spike_removal(stream, table, f"{root}/checkpoint")
-    return jobs.despiked_from(table)
+    store = TrackStore(spark, f"{root}/store")
+    jobs.stream_spike_removal(stream, store, f"{root}/checkpoint")
+    return store.despiked().select(*cleaning.PING_COLUMNS)
+
+
+def stream_encounter_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from wakeline.plans.incremental import EncounterAlerts, IncrementalDetection
+
+    jobs, stream = _stream(spark, folder)
+    root = _scratch(spark, "stream_alerts")
+    alerts = EncounterAlerts(IncrementalDetection(spark, f"{root}/store"))
+    jobs.stream_encounter_alerts(stream, alerts, f"{root}/checkpoint")
+    return alerts.table()
 
 
 # --- DuckDB statements that state the same results, for tests ------------------
@@ -609,6 +622,8 @@ INCREMENTAL_DETECTION_SQL = _chain(upto="closest") + "\nSELECT " + ", ".join(
 STREAM_CLEAN_PINGS_SQL = cleaning.CLEAN_PINGS_SQL
 STREAM_AREA_OCCUPANCY_SQL = AREA_OCCUPANCY_SQL
 STREAM_SPIKE_REMOVAL_SQL = tracks.REMOVE_SPIKES_SQL
+STREAM_ENCOUNTER_ALERTS_SQL = _chain(UNCUT) + """
+SELECT mmsi_a, mmsi_b, collision_ts, dist_km, is_tug_like, validation_score, tier FROM assessed"""
 STREAM_PROXIMITY_PAIRS_SQL = "WITH " + cleaning.clean_pings_cte() + ",\n" + proximity.pairs_cte(source="clean_pings") + """
 SELECT mmsi_a, mmsi_b, ts_a, ts_b, time_diff_sec, dist_km, collision_ts, collision_lat, collision_lon FROM pairs"""
 STREAM_INGEST_MONITOR_SQL = "WITH " + cleaning.tagged_reports_cte() + """

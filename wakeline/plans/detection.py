@@ -176,7 +176,9 @@ def run_detection_job(
         .partitionBy("day")
         .parquet(f"{out}/tracks")
     )
-    despiked = spark.read.parquet(f"{out}/tracks").drop("day")
+    # With a schema, so that a month without a kept ping is an empty table.
+    despiked = spark.read.schema(first.despiked.schema).parquet(f"{out}/tracks")
+    first.despiked.unpersist()
     det = Detection(raw, cfg, despiked=despiked)
     det.store("pairs", f"{out}/close_pairs")
     det.store("assessed", f"{out}/assessed_events")
