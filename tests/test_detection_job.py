@@ -1,8 +1,8 @@
 """The whole detection job, from CSV files to its result tables."""
 
-from wakeline.operators.cleaning import clean_pings
+from wakeline.operators.cleaning import clean_pings, cleaning_funnel
 from wakeline.operators.tracks import remove_spikes
-from wakeline.plans.detection import detect_collisions, run_detection_job
+from wakeline.plans.detection import Detection, detect_collisions, run_detection_job
 from wakeline.plans.stores import build_track_store, read_track_store
 from wakeline.sources.reports import read_report_csv, read_reports
 
@@ -15,7 +15,9 @@ def test_job_from_csv_files_gives_the_report_of_the_stored_table(spark, small_di
     report = run_detection_job(spark, str(tmp_path / "reports"), out).collect()
     assert len(report) == 1 and report == detect_collisions(raw).collect()
     counts = {r.stage: r.n for r in spark.read.parquet(f"{out}/stage_counts").collect()}
-    assert counts["raw_lines"] == raw.count()
+    assert counts == {r.stage: r.n for r in Detection(raw).stage_counts().collect()}
+    funnel = spark.read.parquet(f"{out}/cleaning_funnel").collect()
+    assert sorted(funnel) == sorted(cleaning_funnel(raw).collect())
     assert counts["close_pairs"] == spark.read.parquet(f"{out}/close_pairs").count() > 0
 
 

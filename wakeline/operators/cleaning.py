@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT, DetectionConfig
@@ -105,6 +105,18 @@ def clean_pings(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
     return parse_reports(raw).filter(rejection_reason(cfg).isNull()).select(*PING_COLUMNS)
 
 
+def clean_and_count(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> tuple[DataFrame, Observation]:
+    """:func:`clean_pings` with the number of lines in each cleaning category.
+
+    Counted as the pings are first written, so the lines are not read again for it.
+    """
+    counts = Observation("cleaning")
+    reason = F.coalesce(F.col("reason"), F.lit("kept"))
+    tagged = parse_reports(raw).withColumn("reason", rejection_reason(cfg))
+    tagged = tagged.observe(counts, *[F.count_if(reason == c).alias(c) for c in FUNNEL_CATEGORIES])
+    return tagged.filter(F.col("reason").isNull()).select(*PING_COLUMNS), counts
+
+
 def tag_reports(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
     """Raw lines, columns unchanged, plus ``reason`` (NULL when cleaning keeps the line)."""
     parsed = _parse_once(raw, raw.columns, prefix="__p_")

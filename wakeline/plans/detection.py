@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT, DetectionConfig
-from wakeline.operators.cleaning import clean_pings, cleaning_funnel
+from wakeline.operators.cleaning import FUNNEL_CATEGORIES, clean_and_count, clean_pings
 from wakeline.operators.features import FEATURE_OUTPUT_COLUMNS, event_features, event_tracks
 from wakeline.operators.proximity import closest_per_pair, is_passenger_pair, proximity_pairs, top_events
 from wakeline.operators.results import (
@@ -105,8 +105,12 @@ class Detection:
     def projected(self, n: int = 1) -> DataFrame:
         return project_tracks(self.trajectories(n), self.best(n))
 
-    def stage_counts(self) -> DataFrame:
-        """Rows at each stage, one row per stage, always all of them."""
+    def stage_counts(self, cleaning: dict[str, int] | None = None) -> DataFrame:
+        """Rows at each stage, one row per stage, always all of them.
+
+        ``cleaning`` has the lines in each cleaning category where they are known;
+        else the report lines are read to count them.
+        """
         spark = self.despiked.sparkSession
 
         def rows(df: DataFrame, **counts: F.Column) -> DataFrame:
@@ -128,7 +132,10 @@ class Detection:
                 fallback=F.count_if("is_fallback"),
             ),
         ]
-        if self.raw is not None:
+        if cleaning is not None:
+            known = [("raw_lines", sum(cleaning.values())), ("clean_pings", cleaning["kept"])]
+            parts.append(spark.createDataFrame(known, "stage string, n bigint"))
+        elif self.raw is not None:
             parts += [rows(self.raw, raw_lines=one), rows(self.clean, clean_pings=one)]
         counts = parts[0]
         for part in parts[1:]:
@@ -138,7 +145,7 @@ class Detection:
                 F.when(F.col("stage") == "clean_pings", F.col("n")).when(F.col("stage") == "despiked_pings", -F.col("n"))
             ).alias("n")
         ).select(F.lit("spikes_removed").alias("stage"), "n")
-        if self.raw is not None:
+        if cleaning is not None or self.raw is not None:
             counts = counts.unionByName(spikes)
         order = spark.createDataFrame(list(enumerate(STAGES)), "ord int, stage string")
         return (
@@ -159,7 +166,9 @@ def run_detection_job(
 ) -> DataFrame:
     """Read daily CSV report files, detect, and write every result table.
 
-    Writes Parquet tables under ``output_path``: ``tracks`` (despiked pings,
+    The files are read once, for ``clean_pings``; the lines that each rule removes are
+    counted on the way. Writes Parquet tables under ``output_path``: ``clean_pings``,
+    ``tracks`` (despiked pings,
     partitioned by day), ``close_pairs`` and ``assessed_events``, which later
     stages read back instead of recomputing, and
     ``event_report``, ``trajectories``, ``projected_tracks``, ``polylines``,
@@ -168,18 +177,17 @@ def run_detection_job(
     from wakeline.sources.reports import read_report_csv
 
     out = output_path.rstrip("/")
-    raw = read_report_csv(spark, input_path)
-    first = Detection(raw, cfg)
-    (
-        first.despiked.withColumn("day", F.to_date(F.col("ts")))
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(f"{out}/tracks")
-    )
+    clean, counts = clean_and_count(read_report_csv(spark, input_path), cfg)
+    clean.write.mode("overwrite").parquet(f"{out}/clean_pings")
+    clean = spark.read.schema(clean.schema).parquet(f"{out}/clean_pings")
+    # A table of no lines at all has no counts.
+    lines = {c: int(counts.get.get(c) or 0) for c in FUNNEL_CATEGORIES}
+    despiked = remove_spikes(clean, cfg)
+    by_day = despiked.withColumn("day", F.to_date("ts"))
+    by_day.write.mode("overwrite").partitionBy("day").parquet(f"{out}/tracks")
     # With a schema, so that a month without a kept ping is an empty table.
-    despiked = spark.read.schema(first.despiked.schema).parquet(f"{out}/tracks")
-    first.despiked.unpersist()
-    det = Detection(raw, cfg, despiked=despiked)
+    despiked = spark.read.schema(despiked.schema).parquet(f"{out}/tracks")
+    det = Detection(None, cfg, despiked=despiked)
     det.store("pairs", f"{out}/close_pairs")
     det.store("assessed", f"{out}/assessed_events")
     report = det.report(n)
@@ -194,6 +202,7 @@ def run_detection_job(
     projected = spark.read.parquet(f"{out}/projected_tracks")
     track_polylines(projected, traj).write.mode("overwrite").parquet(f"{out}/polylines")
     event_extent(projected).write.mode("overwrite").parquet(f"{out}/extent")
-    det.stage_counts().write.mode("overwrite").parquet(f"{out}/stage_counts")
-    cleaning_funnel(raw, cfg).write.mode("overwrite").parquet(f"{out}/cleaning_funnel")
+    det.stage_counts(lines).write.mode("overwrite").parquet(f"{out}/stage_counts")
+    funnel = spark.createDataFrame(list(lines.items()), "category string, rows bigint")
+    funnel.coalesce(1).write.mode("overwrite").parquet(f"{out}/cleaning_funnel")
     return best
