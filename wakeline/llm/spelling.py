@@ -30,7 +30,7 @@ SYMBOLS = 8
 FILTER_BITS = 1 << 26
 _BITMAP_BITS = 32_768  # of one bitmap that Spark aggregates
 #: Different words that a task counts before it hands them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 150_000
 
 # An odd base for polynomial keys modulo 2**64, and its inverse.
 _BASE = 0x9E3779B97F4A7C15
