@@ -4,6 +4,7 @@ import base64
 import hashlib
 import json
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -186,6 +187,31 @@ def test_main_text_looks_into_marked_wrappers():
     assert main_text.extract(f"<div><p>{text}</p></div>{replies}") == text
 
 
+def test_main_text_judges_blocks_by_what_they_hold():
+    a, b, c = (prose(k, 40) for k in range(3))
+    builder = "".join(f'<div class="elementor-widget elementor-widget-text"><p>{t}</p></div>' for t in (a, b, c))
+    assert main_text.extract(f"<div>{builder}</div>") == " ".join([a, b, c])
+    links = '<div class="widget"><a href=x>One link</a> <a href=y>Another</a></div>'
+    assert main_text.extract(f"<main>{builder}{links}</main>") == " ".join([a, b, c])
+    for beside in ("related-posts", "sidebar", "comments"):
+        card = f'<div class="{beside}"><article><p>{c}</p></article></div>'
+        assert main_text.extract(f"<main><p>{a}</p><p>{b}</p>{card}</main>") == f"{a} {b}"
+    reply = f'<article class="comment">{c}</article>'
+    assert main_text.extract(f'<article class="post comments-open tag-promo"><p>{a}</p><p>{b}</p>{reply}</article>') == f"{a} {b}"
+
+
+def test_main_text_keeps_sibling_articles_but_not_teasers():
+    long, short = prose(1, 200), prose(2, 12)
+    teaser = "<article><h3><a href=x>Read all about it here</a></h3><p>More about it.</p></article>"
+    assert main_text.extract(f"<article><p>{long}</p></article><article><p>{short}</p></article>{teaser}") == f"{long} {short}"
+
+
+def test_main_text_takes_time_in_proportion_to_unclosed_tags():
+    start = time.process_time()
+    assert main_text.extract("<b>x</i>" * 100_000).startswith("xxx")
+    assert time.process_time() - start < 20
+
+
 def test_token_counts_are_found_by_later_runs(spark, tmp_path, monkeypatch):
     from tokenizers import Tokenizer, models, pre_tokenizers
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -24,14 +25,19 @@ BLOCKS = frozenset(
     "hr html li main ol p pre section summary table tbody td tfoot th thead tr ul br header".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class or id that mark a part beside the article.
+#: Words in a class or id name that mark a part beside the article.
 _BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side|menu|nav\w*|breadcrumbs?|footer|comments?|"
-    r"disqus|replies|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|widget)(?:$|[\s_-])",
+    r"(?:^|[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|comments?|"
+    r"disqus|replies|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|related)(?:$|[_-])",
     re.IGNORECASE,
 )
-#: Those of them that can rightly hold most of a page's text, and articles of their own.
-_REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
+_REPLIES = re.compile(r"(?:^|[_-])(?:comments?|disqus|replies)(?:$|[_-])", re.IGNORECASE)
+#: Words for any kind of block: it is beside the article only if it consists of links.
+_BLOCK = re.compile(r"(?:^|[_-])(?:side|social|widget)(?:$|[_-])", re.IGNORECASE)
+#: Names that tell what an element has, or what it is about, but not what it is.
+_ABOUT = re.compile(r"(?:has|no|with|without|hide|category|tag|type)[_-]|.*[_-](?:open|closed|enabled|disabled)$", re.IGNORECASE)
+#: Text is a list of links, not prose, if more of it than this is in links.
+LINK_SHARE = 0.25
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
 #: Elements whose end tag may be left out: the next start tag of the second set closes them.
 _IMPLIED_END = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -52,27 +58,47 @@ class _Line:
     #: Number of the innermost grouping element around it, 0 for the page.
     group: int
     heading: bool
+    #: Characters in links.
+    linked: int
 
 
 @dataclass
 class _Marked:
-    """An element whose class or id marks it as beside the article."""
+    """An element whose class or id may put it beside the article."""
 
     number: int
     outer: _Marked | None
+    #: Its name says that it is beside the article, and that it holds readers' replies.
+    beside: bool
     replies: bool
-    #: Characters inside, and those that no marked element further inside holds.
+    #: Characters inside, those that no marked element further inside holds, and those in links.
     size: int = 0
     own: int = 0
+    linked: int = 0
     articles: int = 0
 
+    def is_prose(self) -> bool:
+        return self.linked <= LINK_SHARE * self.size
+
+
+def _marks(given: dict[str, str]) -> tuple[bool, bool, bool]:
+    """Whether a class or id name says beside the article, replies, or any kind of block."""
+    names = [n for n in f"{given.get('class', '')} {given.get('id', '')}".split() if not _ABOUT.match(n)]
+    return tuple(any(map(words.search, names)) for words in (_BESIDE, _REPLIES, _BLOCK))
+
 
 class _Lines(HTMLParser):
-    """Turns parser events into lines. ``wrappers`` has the numbers of marked elements to show all the same."""
+    """Turns parser events into lines.
+
+    ``unlike_named`` has the numbers of marked elements to treat the other way than
+    their names say: those beside the article are shown, others hidden.
+    """
 
-    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
+    def __init__(self, unlike_named: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.wrappers = wrappers
+        self.unlike_named = unlike_named
+        self.open_tags: Counter[str] = Counter()
+        self.in_articles = self.linked = 0
         self.open: list[tuple[str, bool, bool, int, _Marked | None]] = []
         self.hidden = self.never = self.articles = self.region = self.tags = self.group = self.shown = 0
         self.heading = False
@@ -85,18 +111,21 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append(_Line(text, self.tags, self.region if self.articles else 0, self.group, self.heading))
+            self.lines.append(_Line(text, self.tags, self.region if self.articles else 0, self.group, self.heading, self.linked))
             self.tags = 0
         self.text = []
+        self.linked = 0
         self.heading = False
 
     def leave(self) -> None:
         tag, hidden, never, self.group, outer = self.open.pop()
+        self.open_tags[tag] -= 1
         self.hidden -= hidden
         self.never -= never
         if self.inside is not outer:
             if outer:
                 outer.size += self.inside.size
+                outer.linked += self.inside.linked
                 outer.articles += self.inside.articles
             self.inside = outer
         self.articles -= tag in ("article", "main")
@@ -111,18 +140,19 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         given = {k: v or "" for k, v in attrs}
-        marked = _BESIDE.search(f"{given.get('class', '')} {given.get('id', '')}") and tag not in ("html", "body", "article", "main")
+        beside, replies, block = _marks(given) if tag not in ("html", "body", "main") else (False, False, False)
+        marked = beside or block
         page_header = tag == "header" and not self.articles
         never = bool(tag in SKIPPED or page_header or "hidden" in given or given.get("role", "").lower() in _ROLES)
-        hidden = never or bool(marked and len(self.marked) not in self.wrappers)
+        hidden = never or (marked and beside != (len(self.marked) in self.unlike_named))
         if hidden and not self.hidden:
             self.end_line()
         self.open.append((tag, hidden, never, self.group, self.inside))
+        self.open_tags[tag] += 1
         self.hidden += hidden
         self.never += never
         if marked:
-            names = f"{given.get('class', '')} {given.get('id', '')}"
-            self.inside = _Marked(len(self.marked), self.inside, bool(_REPLIES.search(names)))
+            self.inside = _Marked(len(self.marked), self.inside, beside, replies)
             self.marked.append(self.inside)
         if tag in _GROUPS:
             self.parents.append(self.group)
@@ -143,18 +173,22 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.tags += not self.hidden
-        if any(x[0] == tag for x in self.open):
+        if self.open_tags[tag]:
             while self.open[-1][0] != tag:
                 self.leave()
             self.leave()
 
     def handle_data(self, data: str) -> None:
+        size = len(data.strip())
+        linked = size if self.open_tags["a"] else 0
         if not self.hidden:
             self.text.append(data)
+            self.linked += linked
+            self.in_articles += size if self.articles else 0
         if not self.never:
-            size = len(data.strip())
             if self.inside:
                 self.inside.size += size
+                self.inside.linked += linked
                 self.inside.own += size
             else:
                 self.shown += size
@@ -165,20 +199,25 @@ class _Lines(HTMLParser):
         while self.open:
             self.leave()
 
-    def found_wrappers(self) -> frozenset[int]:
-        """Marked elements that hold the article, such as ``<div class="content has-sidebar">``.
+    def misnamed(self) -> frozenset[int]:
+        """Marked elements that are not what their names say.
 
-        They contain an article element, or over half of the page's text besides
-        replies. Replies themselves are only shown if next to nothing else is there.
+        Blocks of any kind that consist of links are beside the article. An element
+        named as beside it holds the article, as in ``<div class="right-sidebar">``
+        around a whole page, if no text is in an article element elsewhere, and it
+        contains such an element or over half of the page's text in prose. Replies
+        are only shown if next to nothing else is there.
         """
         found: set[int] = set()
         everything = self.shown + sum(m.own for m in self.marked)
         written = self.shown + sum(m.own for m in self.marked if not m.replies)
         for m in self.marked:
-            if m.outer and m.outer.number not in found:
-                continue
-            if m.size > 20 * (everything - m.size) if m.replies else m.articles or 2 * m.size > written:
-                found.add(m.number)
+            if not m.beside:
+                if not m.is_prose() and not m.articles:
+                    found.add(m.number)
+            elif not self.in_articles and not (m.outer and m.outer.beside and m.outer.number not in found):
+                if m.size > 20 * (everything - m.size) if m.replies else m.articles or (2 * m.size > written and m.is_prose()):
+                    found.add(m.number)
         return frozenset(found)
 
 
@@ -209,7 +248,8 @@ def content_lines(lines: list[_Line], parents: list[int]) -> list[str]:
     Each line's characters for every tag are smoothed with a Gaussian over its
     neighbours and split by two-means into dense and sparse lines. The article
     element with the most dense text, or the page outside any, holds the content.
-    An article counts whole. Elsewhere, lines before the first dense line and
+    An article counts whole, and so do others next to it unless they consist of
+    links, as teasers do. Elsewhere, lines before the first dense line and
     after the last are left out if dense and sparse lines are clearly apart and
     the line is in another element than dense ones. A heading right before the
     content stays, with what follows it. ``parents`` has the element around each grouping element.
@@ -231,6 +271,11 @@ def content_lines(lines: list[_Line], parents: list[int]) -> list[str]:
     weight = np.bincount(regions, [len(line.text) * d for line, d in zip(lines, dense)])
     best = int(weight.argmax())
     kept = regions == best
+    if best:
+        size, linked = (np.bincount(regions, [v(line) for line in lines]) for v in (lambda x: len(x.text), lambda x: x.linked))
+        prose = linked <= LINK_SHARE * size
+        prose[0] = False
+        kept |= prose[regions]
     if best == 0 and not dense.all() and smooth[dense].mean() - smooth[~dense].mean() > np.log(APART):
         core = np.flatnonzero(kept & dense)
         content = _beside_dense(lines, parents, kept & dense)
@@ -249,8 +294,8 @@ def extract(html: str) -> str:
     parser = _Lines()
     parser.feed(html)
     parser.finish()
-    if wrappers := parser.found_wrappers():
-        parser = _Lines(wrappers)
+    if misnamed := parser.misnamed():
+        parser = _Lines(misnamed)
         parser.feed(html)
         parser.finish()
     return " ".join(content_lines(parser.lines, parser.parents))
