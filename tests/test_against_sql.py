@@ -53,6 +53,8 @@ CASES = {
     "detection_evaluation": catalog.DETECTION_EVALUATION_SQL,
     "interpolated_encounters": catalog.INTERPOLATED_ENCOUNTERS_SQL,
     "encounter_witnesses": catalog.ENCOUNTER_WITNESSES_SQL,
+    "encounter_situations": catalog.ENCOUNTER_SITUATIONS_SQL,
+    "traffic_density": catalog.TRAFFIC_DENSITY_SQL,
     "compare_settings": catalog.COMPARE_SETTINGS_SQL,
     "build_track_store": catalog.BUILD_TRACK_STORE_SQL,
     "ingest_reports": catalog.INGEST_REPORTS_SQL,
@@ -78,6 +80,7 @@ def odd_dir(data_root):
 ODD_CASES = [
     "cleaning_funnel", "quarantine_reports", "track_legs", "proximity_pairs", "rank_encounters", "event_report",
     "interpolated_encounters", "encounter_witnesses", "compare_settings",
+    "encounter_situations", "traffic_density",
 ]
 
 

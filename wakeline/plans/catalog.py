@@ -15,6 +15,7 @@ from wakeline.functions.geo import round_half_away_sql
 from wakeline.functions.parsing import strip_sql
 from wakeline.operators import (
     cleaning,
+    density,
     encounters,
     features,
     incidents,
@@ -24,6 +25,7 @@ from wakeline.operators import (
     reported_pairs,
     results,
     settings,
+    situations,
     tracks,
     traffic,
     validation,
@@ -304,6 +306,18 @@ def encounter_witnesses(spark: SparkSession, folder: str) -> DataFrame:
     return witnesses.encounter_witnesses(det.closest, det.despiked)
 
 
+def encounter_situations(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the vessels of each close encounter met head-on, crossing or overtaking, and which had to give way."""
+    det = detection(spark, folder)
+    return situations.encounter_situations(det.closest, det.despiked)
+
+
+def traffic_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessel hours per grid cell, and close encounters per 1,000 of them."""
+    det = detection(spark, folder)
+    return density.traffic_density(det.despiked, det.closest)
+
+
 def validate_reported_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Reported incidents with the encounters they could mean, validated at the time reported."""
     det = detection(spark, folder)
@@ -589,6 +603,8 @@ INTERPOLATED_ENCOUNTERS_SQL = _chain(upto="pairs") + ",\n" + interpolation.appro
 SELECT mmsi_a, mmsi_b, make_timestamp(sec * 1000000) AS cpa_ts, cpa_km, ping_dist_km
 FROM approaches LEFT JOIN (SELECT mmsi_a, mmsi_b, min(dist_km) AS ping_dist_km FROM pairs GROUP BY ALL) USING (mmsi_a, mmsi_b)"""
 ENCOUNTER_WITNESSES_SQL = _chain(upto="closest") + ",\n" + witnesses.witnesses_cte() + "\nSELECT * FROM witnesses"
+ENCOUNTER_SITUATIONS_SQL = _chain(upto="closest") + ",\n" + interpolation.seconds_cte() + situations.situations_sql()
+TRAFFIC_DENSITY_SQL = _chain(upto="closest") + ",\n" + interpolation.seconds_cte() + density.density_sql()
 # One judgement of every event for every combination.
 COMPARE_SETTINGS_SQL = _chain(UNCUT) + _MATCH + f""",
 outcomes AS (SELECT pair_a AS mmsi_a, pair_b AS mmsi_b, bool_or(outcome = 'collision') AS collision FROM matched WHERE matched GROUP BY ALL),
