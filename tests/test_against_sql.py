@@ -55,6 +55,8 @@ CASES = {
     "encounter_witnesses": catalog.ENCOUNTER_WITNESSES_SQL,
     "encounter_situations": catalog.ENCOUNTER_SITUATIONS_SQL,
     "traffic_density": catalog.TRAFFIC_DENSITY_SQL,
+    "silence_causes": catalog.SILENCE_CAUSES_SQL,
+    "collision_warnings": catalog.COLLISION_WARNINGS_SQL,
     "compare_settings": catalog.COMPARE_SETTINGS_SQL,
     "build_track_store": catalog.BUILD_TRACK_STORE_SQL,
     "ingest_reports": catalog.INGEST_REPORTS_SQL,
@@ -80,7 +82,7 @@ def odd_dir(data_root):
 ODD_CASES = [
     "cleaning_funnel", "quarantine_reports", "track_legs", "proximity_pairs", "rank_encounters", "event_report",
     "interpolated_encounters", "encounter_witnesses", "compare_settings",
-    "encounter_situations", "traffic_density",
+    "encounter_situations", "traffic_density", "silence_causes", "collision_warnings",
 ]
 
 

@@ -105,6 +105,12 @@ def clean_pings(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
     return parse_reports(raw).filter(rejection_reason(cfg).isNull()).select(*PING_COLUMNS)
 
 
+def clean_pings_with_course(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
+    """:func:`clean_pings` with ``cog``, the course over ground in degrees; NULL where it is no number."""
+    parsed = _parse_once(raw, ["type_of_mobile", "navigational_status", "name", "ship_type", "cog"])
+    return parsed.filter(rejection_reason(cfg).isNull()).select(*PING_COLUMNS, parse_decimal(F.col("cog")).alias("cog"))
+
+
 def clean_and_count(raw: DataFrame, cfg: DetectionConfig = DEFAULT) -> tuple[DataFrame, Observation]:
     """:func:`clean_pings` with the number of lines in each cleaning category.
 
@@ -218,6 +224,15 @@ clean_pings AS (
 )"""
 
 
+def coursed_pings_cte(cfg: DetectionConfig = DEFAULT) -> str:
+    """CTEs ending in ``coursed``: the clean pings with ``cog``."""
+    return f"""{tagged_reports_cte(cfg)},
+coursed AS (
+  SELECT p_mmsi AS mmsi, p_ts AS ts, p_lat AS lat, p_lon AS lon, p_sog AS sog, name, ship_type, {decimal_sql('tagged.cog')} AS cog
+  FROM tagged WHERE reason IS NULL
+)"""
+
+
 PARSE_REPORTS_SQL = f"""WITH {_parsed_cte()}
 SELECT source_file, p_mmsi AS mmsi, p_ts AS ts, p_lat AS lat, p_lon AS lon, p_sog AS sog,
   type_of_mobile, navigational_status, name, ship_type

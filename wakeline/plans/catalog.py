@@ -18,6 +18,7 @@ from wakeline.operators import (
     density,
     encounters,
     features,
+    foresight,
     incidents,
     interpolation,
     inventory,
@@ -25,6 +26,7 @@ from wakeline.operators import (
     reported_pairs,
     results,
     settings,
+    silence,
     situations,
     tracks,
     traffic,
@@ -312,6 +314,20 @@ def encounter_situations(spark: SparkSession, folder: str) -> DataFrame:
     return situations.encounter_situations(det.closest, det.despiked)
 
 
+def collision_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Warnings from speeds and courses ten minutes ahead, and the close encounters that none foresaw."""
+    pings = tracks.remove_spikes(cleaning.clean_pings_with_course(read_reports(spark, folder))).persist()
+    return foresight.collision_warnings(pings, Detection(None, despiked=pings).pairs)
+
+
+def silence_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why vessels were not heard three to ten minutes after a close encounter, and whether they were later."""
+    det = detection(spark, folder)
+    reports = cleaning.parse_reports(det.raw).withColumn("reason", cleaning.rejection_reason())
+    tiers = validation.assess(features.event_features(proximity.all_events(det.closest), det.despiked))
+    return silence.silence_causes(det.closest, det.despiked, reports, read_table(spark, folder, "report_files"), tiers)
+
+
 def traffic_density(spark: SparkSession, folder: str) -> DataFrame:
     """Vessel hours per grid cell, and close encounters per 1,000 of them."""
     det = detection(spark, folder)
@@ -605,6 +621,11 @@ FROM approaches LEFT JOIN (SELECT mmsi_a, mmsi_b, min(dist_km) AS ping_dist_km F
 ENCOUNTER_WITNESSES_SQL = _chain(upto="closest") + ",\n" + witnesses.witnesses_cte() + "\nSELECT * FROM witnesses"
 ENCOUNTER_SITUATIONS_SQL = _chain(upto="closest") + ",\n" + interpolation.seconds_cte() + situations.situations_sql()
 TRAFFIC_DENSITY_SQL = _chain(upto="closest") + ",\n" + interpolation.seconds_cte() + density.density_sql()
+SILENCE_CAUSES_SQL = _chain(UNCUT) + silence.silence_sql()
+COLLISION_WARNINGS_SQL = (
+    "WITH " + cleaning.coursed_pings_cte() + ",\n" + tracks.spikes_cte(source="coursed")
+    + ",\ndespiked AS (SELECT * FROM flagged WHERE NOT (isolated_spike OR terminal_spike)),\n" + proximity.pairs_cte() + foresight.warnings_sql()
+)
 # One judgement of every event for every combination.
 COMPARE_SETTINGS_SQL = _chain(UNCUT) + _MATCH + f""",
 outcomes AS (SELECT pair_a AS mmsi_a, pair_b AS mmsi_b, bool_or(outcome = 'collision') AS collision FROM matched WHERE matched GROUP BY ALL),
