@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.config import DetectionConfig
 from wakeline.operators import cleaning, proximity, tracks, validation
-from wakeline.sources.reports import MissingColumnsError, conform_schema, normalize_name
+from wakeline.sources.reports import MissingColumnsError, conform_schema, normalize_name, read_reports
 
 RAW_SCHEMA = (
     "source_file string, timestamp string, type_of_mobile string, mmsi string, latitude string, "
@@ -169,3 +169,10 @@ def test_select_best_keeps_only_the_best_tier(spark):
     )
     best = validation.select_best(df, n=3).collect()
     assert [(r.mmsi_b, r.tier) for r in best] == [("4", "strict"), ("3", "strict")]
+
+
+def test_spike_removal_reads_its_input_once(spark, small_dir):
+    despiked = tracks.remove_spikes(cleaning.clean_pings(read_reports(spark, small_dir))).groupBy("mmsi").count()
+    despiked.collect()
+    plan = despiked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1

@@ -3,8 +3,8 @@
 A track is the pings of one ``mmsi`` in time order. Neighbours are found with
 ``lag``/``lead`` over windows partitioned by vessel **and UTC day**, so no task
 ever holds more than one vessel-day, however long the archive or busy the
-vessel. The two pings that straddle each midnight are stitched together from a
-small per-vessel-day summary, so results equal one window over the whole track.
+vessel. The pings at the ends of each vessel-day are then put in order among
+themselves, two for each day, so results equal one window over the whole track.
 """
 
 from __future__ import annotations
@@ -39,34 +39,19 @@ def with_neighbours(pings: DataFrame) -> DataFrame:
         "_day", F.floor(F.col("_sec") / SECONDS_PER_DAY)
     )
     in_day = Window.partitionBy("mmsi", "_day").orderBy(*ORDER_FIELDS)
-    p = p.withColumn("_lag", F.lag(_point("_sec", "lat", "lon")).over(in_day)).withColumn(
-        "_lead", F.lead(_point("_sec", "lat", "lon")).over(in_day)
-    )
-    # First and last ping of each vessel-day (the rows without an in-day
-    # neighbour), then the neighbouring days' ends along each vessel's days.
     point = _point("_sec", "lat", "lon")
-    days = (
-        p.filter(F.col("_lag").isNull() | F.col("_lead").isNull())
-        .groupBy("mmsi", "_day")
-        .agg(
-            F.first(F.when(F.col("_lag").isNull(), point), ignorenulls=True).alias("_first"),
-            F.first(F.when(F.col("_lead").isNull(), point), ignorenulls=True).alias("_last"),
-        )
-    )
-    by_vessel = Window.partitionBy("mmsi").orderBy("_day")
-    days = days.select(
-        "mmsi",
-        "_day",
-        F.lag("_last").over(by_vessel).alias("_day_prev"),
-        F.lead("_first").over(by_vessel).alias("_day_next"),
-    )
-
-    return (
-        p.join(days, ["mmsi", "_day"], "left")
-        .withColumn("_prev", F.coalesce(F.col("_lag"), F.col("_day_prev")))
-        .withColumn("_next", F.coalesce(F.col("_lead"), F.col("_day_next")))
-        .drop("_lag", "_lead", "_day_prev", "_day_next")
-    )
+    p = p.withColumns({"_lag": F.lag(point).over(in_day), "_lead": F.lead(point).over(in_day)})
+    # The first and last ping of each vessel-day have no neighbour there. Put in order
+    # among themselves, each is next to the end of the day before or after. Both
+    # parts use all columns, so they share the shuffled pings and the file scan.
+    at_edge = F.col("_lag").isNull() | F.col("_lead").isNull()
+    edges = Window.partitionBy("mmsi").orderBy(*ORDER_FIELDS)
+    beside = {
+        "_prev": F.coalesce(F.col("_lag"), F.lag(point).over(edges)),
+        "_next": F.coalesce(F.col("_lead"), F.lead(point).over(edges)),
+    }
+    inside = p.filter(~at_edge).withColumns({"_prev": F.col("_lag"), "_next": F.col("_lead")})
+    return inside.unionByName(p.filter(at_edge).withColumns(beside)).drop("_lag", "_lead")
 
 
 def _legs(p: DataFrame) -> DataFrame:
