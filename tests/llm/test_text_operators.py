@@ -142,6 +142,13 @@ def test_keys_are_found_however_they_are_wrapped():
     assert secrets.find_spans(base64.b64encode(der[:-30]).decode()) == []
 
 
+def test_lines_of_zero_bytes_take_little_time():
+    lines = "\n".join(["A" * 76] * 20_000)
+    start = time.process_time()
+    assert not [s for s in secrets.find_spans(lines) if s[2] > 2]
+    assert time.process_time() - start < 20
+
+
 def test_fingerprints_estimate_resemblance(spark):
     a, b = prose(7, 900), prose(8, 900)
     rows = fingerprints.fingerprint_with_edit(documents(spark, [a, a, b, None])).orderBy("doc_id").collect()

@@ -38,6 +38,7 @@ _KEY_STARTS = ("M", "AAAA", "b3BlbnNzaC1r")
 #: Fields of a public key by type; other types have two at least.
 _SSH_FIELDS = {b"ssh-rsa": 3, b"ssh-dss": 5, b"ecdsa-sha2-nistp256": 3, b"ecdsa-sha2-nistp384": 3, b"ecdsa-sha2-nistp521": 3}
 
+_SSH_TYPES = (b"ssh-", b"ecdsa-sha2-")
 _OPENSSH = b"openssh-key-v1\0"
 
 Span = tuple[int, int, int]
@@ -125,7 +126,7 @@ def ssh_key_length(data: bytes) -> int:
         fields, end = _ssh_fields(data, at + 4, keys + 1)
         return end if len(head) == 3 and len(fields) == keys + 1 else len(data)
     fields, end = _ssh_fields(data, 0, 8)
-    if len(fields) < 2 or not fields[0].startswith((b"ssh-", b"ecdsa-sha2-")):
+    if len(fields) < 2 or not fields[0].startswith(_SSH_TYPES):
         return 0
     return end if end == len(data) or len(fields) >= _SSH_FIELDS.get(fields[0], 2) else 0
 
@@ -148,6 +149,9 @@ def _key_in_base64(body: str, at: int) -> tuple[int, int] | None:
     """``(characters, kind)`` of the key at ``at``. Of a DER sequence, only the stated length is decoded."""
     if not body.startswith(_KEY_STARTS, at):
         return None
+    # Lines of zero bytes start like a length, too. Only a type's name makes the rest worth decoding.
+    if body[at] == "A" and not base64.b64decode(body[at : at + min(20, (len(body) - at) // 4 * 4)])[4:].startswith(_SSH_TYPES):
+        return None
     end = len(body)
     if body[at] == "M":
         end = at + _base64_size(der_length(base64.b64decode(body[at : at + 8])) if at + 8 <= end else 0)
