@@ -41,10 +41,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the target mix uses them: wanted ones once or more, others less."""
     rates = mixing_rates(docs, read_table(spark, folder, "labels")).select("doc_id", "text_hash", "copies").distinct()
-    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(rates["doc_id"]) & (keyed["text_hash"] == rates["text_hash"])
-    used = keyed.join(rates, same).select(*[keyed[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return used.select(*docs.columns)
+    # Documents travel in a struct, so that their columns may have any name.
+    whole = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64("text").alias("hash"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    used = whole.join(rates, same).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return used.select("document.*")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
