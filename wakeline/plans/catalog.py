@@ -28,6 +28,7 @@ from wakeline.operators import (
     settings,
     silence,
     situations,
+    thinning,
     tracks,
     traffic,
     validation,
@@ -328,6 +329,11 @@ def silence_causes(spark: SparkSession, folder: str) -> DataFrame:
     return silence.silence_causes(det.closest, det.despiked, reports, read_table(spark, folder, "report_files"), tiers)
 
 
+def thin_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The positions needed to tell every other reported one to within 50 m."""
+    return thinning.thin_tracks(detection(spark, folder).despiked)
+
+
 def traffic_density(spark: SparkSession, folder: str) -> DataFrame:
     """Vessel hours per grid cell, and close encounters per 1,000 of them."""
     det = detection(spark, folder)
