@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wakeline.config import DetectionConfig
-from wakeline.operators import cleaning, proximity, tracks, validation
+from wakeline.operators import cleaning, encounters, proximity, tracks, validation
 from wakeline.sources.reports import MissingColumnsError, conform_schema, normalize_name, read_reports
 
 RAW_SCHEMA = (
@@ -176,3 +176,34 @@ def test_spike_removal_reads_its_input_once(spark, small_dir):
     despiked.collect()
     plan = despiked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("FileScan") == 1
+
+
+def test_pairs_of_repeated_seconds_are_the_closest_ones(spark):
+    # Positions made up for the test: vessel 1 reports thrice in one second, once twice
+    # the same, and two of its positions lie in different cells near vessel 2.
+    rows = [
+        ("219000001", 0, 55.0199, 14.0), ("219000001", 0, 55.0201, 14.0), ("219000001", 0, 55.0201, 14.0),
+        ("219000002", 10, 55.0205, 14.0), ("219000002", 10, 55.0230, 14.0), ("219000002", 40, 55.0190, 14.0),
+    ]
+    found = proximity.proximity_pairs(pings(spark, rows)).orderBy("ts_b").collect()
+    assert [(r.lat_a, r.lat_b) for r in found] == [(55.0201, 55.0205), (55.0199, 55.0190)]
+
+
+def _final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_close_pairs_are_not_shuffled(spark):
+    # Positions made up for the test.
+    df = pings(spark, [("219000001", 0, 55.0, 14.0), ("219000002", 0, 55.0, 14.0)])
+    plan = _final_plan(proximity.proximity_pairs(df))
+    assert "Exchange" not in plan[: plan.index("Join")]
+
+
+def test_pair_analyses_join_the_pings_once(spark):
+    # Positions made up for the test.
+    df = pings(spark, [("219000001", 0, 55.0, 14.0), ("219000002", 0, 55.0, 14.0)])
+    pairs = proximity.proximity_pairs(df)
+    for analysis in (proximity.blocking_loss, encounters.encounters_by_day, encounters.pair_encounter_episodes):
+        assert _final_plan(analysis(pairs)).count("Join") == 1
