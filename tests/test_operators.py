@@ -207,3 +207,12 @@ def test_pair_analyses_join_the_pings_once(spark):
     pairs = proximity.proximity_pairs(df)
     for analysis in (proximity.blocking_loss, encounters.encounters_by_day, encounters.pair_encounter_episodes):
         assert _final_plan(analysis(pairs)).count("Join") == 1
+
+
+def test_closest_moments_of_changed_vessels_need_one_shuffle_after_the_join(spark):
+    # Positions made up for the test.
+    df = pings(spark, [("219000001", 0, 55.0, 14.0), ("219000002", 0, 55.0, 14.0)])
+    moved = df.where("mmsi = '219000001'")
+    found = proximity.closest_per_pair(proximity.proximity_pairs(moved, others=df))
+    plan = _final_plan(found)
+    assert plan[: plan.index("Join")].count("Exchange") == 1 and found.count() == 1
