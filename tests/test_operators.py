@@ -216,3 +216,26 @@ def test_closest_moments_of_changed_vessels_need_one_shuffle_after_the_join(spar
     found = proximity.closest_per_pair(proximity.proximity_pairs(moved, others=df))
     plan = _final_plan(found)
     assert plan[: plan.index("Join")].count("Exchange") == 1 and found.count() == 1
+
+
+def test_few_pings_are_copied_for_the_pair_join(spark):
+    # Positions made up for the test.
+    rng = random.Random(3)
+    rows = [("219000001", rng.randrange(0, 40000), 55.0 + rng.random(), 14.0 + rng.random()) for _ in range(2000)]
+    df = pings(spark, rows)
+    a, b = proximity._blocked_sides(df, df, DetectionConfig())
+    assert a.agg(F.sum(F.size("_pings_a"))).first()[0] == 2000
+    assert b.agg(F.sum(F.size("_pings_b"))).first()[0] < 2 * 2000
+
+
+def test_marked_seconds_give_the_same_pairs_without_grouping_the_other_pings(spark):
+    # Positions made up for the test: vessel 1 reports twice in one second.
+    rows = [
+        ("219000001", 0, 55.0199, 14.0), ("219000001", 0, 55.0201, 14.0), ("219000001", 60, 55.0210, 14.0),
+        ("219000002", 10, 55.0205, 14.0), ("219000002", 40, 55.0190, 14.0),
+    ]
+    marked = tracks.remove_spikes(pings(spark, rows), mark_shared=True)
+    assert marked.where(tracks.SHARES_SECOND).count() == 2
+    found = proximity.proximity_pairs(marked)
+    assert sorted(found.collect()) == sorted(proximity.proximity_pairs(marked.drop(tracks.SHARES_SECOND)).collect())
+    assert found.count() == 4
