@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wakeline.config import DetectionConfig
-from wakeline.operators import cleaning, encounters, proximity, tracks, validation
+from wakeline.operators import cleaning, encounters, interpolation, proximity, tracks, validation
 from wakeline.sources.reports import MissingColumnsError, conform_schema, normalize_name, read_reports
 
 RAW_SCHEMA = (
@@ -239,3 +239,11 @@ def test_marked_seconds_give_the_same_pairs_without_grouping_the_other_pings(spa
     found = proximity.proximity_pairs(marked)
     assert sorted(found.collect()) == sorted(proximity.proximity_pairs(marked.drop(tracks.SHARES_SECOND)).collect())
     assert found.count() == 4
+
+
+def test_track_lines_shuffle_each_position_once(spark):
+    # Positions made up for the test.
+    df = pings(spark, [("219000001", 0, 55.0, 14.0), ("219000001", 60, 55.01, 14.0)])
+    plan = interpolation.track_lines(df)._jdf.queryExecution().executedPlan().toString()
+    # The ends of each vessel-day are shuffled once more; both parts read the same first shuffle.
+    assert plan.count("Exchange") == 3 and interpolation.track_lines(df).count() == 2
