@@ -247,3 +247,15 @@ def test_track_lines_shuffle_each_position_once(spark):
     plan = interpolation.track_lines(df)._jdf.queryExecution().executedPlan().toString()
     # The ends of each vessel-day are shuffled once more; both parts read the same first shuffle.
     assert plan.count("Exchange") == 3 and interpolation.track_lines(df).count() == 2
+
+
+def test_rounds_of_a_busy_vessel_are_counted_by_day(spark):
+    # Positions made up for the test: the first ping of vessel 1 is a spike, on the first of two days.
+    rows = [("219000001", t, 55.0, 14.0) for t in (0, 60, 180, 90000, 90060)] + [("219000002", 0, 55.0, 14.0)]
+    spike = (F.col("mmsi") == "219000001") & (F.unix_seconds("ts") == 1638662400)
+    counted = tracks._count_round(pings(spark, rows).withColumns({"rounds": F.lit(0), "_spike": spike}))
+    assert sorted((r.mmsi, r.rounds) for r in counted.collect()) == [("219000001", 1)] * 4 + [("219000002", 0)]
+    # The next round reads the pings as they are, dealt out by vessel and day.
+    legs = _final_plan(tracks.track_legs(counted))
+    dealt = [line for line in legs.splitlines() if "Exchange hashpartitioning(mmsi" in line and "_day" in line]
+    assert len(dealt) == 2
