@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wakeline.config import DetectionConfig
-from wakeline.operators import cleaning, encounters, interpolation, proximity, tracks, validation
+from wakeline.operators import cleaning, encounters, foresight, interpolation, proximity, tracks, validation
 from wakeline.sources.reports import MissingColumnsError, conform_schema, normalize_name, read_reports
 
 RAW_SCHEMA = (
@@ -259,3 +259,19 @@ def test_rounds_of_a_busy_vessel_are_counted_by_day(spark):
     legs = _final_plan(tracks.track_legs(counted))
     dealt = [line for line in legs.splitlines() if "Exchange hashpartitioning(mmsi" in line and "_day" in line]
     assert len(dealt) == 2
+
+
+def test_warnings_join_pings_once(spark):
+    # Positions made up for the test: 1 and 2 meet head-on, 3 and 4 are close though no course foresaw it.
+    schema = "mmsi string, ts timestamp, lat double, lon double, sog double, cog double"
+    at = lambda minute: dt.datetime(2021, 12, 5, 10, minute, tzinfo=dt.timezone.utc)
+    moving = [("1", at(0), 55.0, 14.00, 10.0, 90.0), ("2", at(0), 55.0, 14.05, 10.0, 270.0)]
+    df = spark.createDataFrame(moving, schema)
+    close = [("1", "2", at(5)), ("3", "4", at(7)), ("3", "4", at(6))]
+    pairs = spark.createDataFrame(close, "mmsi_a string, mmsi_b string, collision_ts timestamp")
+    found = foresight.collision_warnings(df, pairs)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "RDD" in line and "collision_ts" in line]) == 1
+    rows = found.selectExpr("mmsi_a", "warning_no", "unix_seconds(first_ts) AS first", "unix_seconds(close_ts) AS close").collect()
+    second = lambda minute: int(at(minute).timestamp())
+    assert sorted(map(tuple, rows)) == [("1", 1, second(0), second(5)), ("3", 0, None, second(6))]

@@ -14,8 +14,9 @@ MINUTE = 60
 #: How far ahead paths are followed, and the longest pause within one warning.
 AHEAD_SEC = 600
 KM_PER_DEGREE = 111.0
-#: Paths are compared piece by piece in cells of about the length of a fast vessel's piece.
-PIECE_SEC, CELL_KM = 120, 2.0
+#: Paths are compared piece by piece in cells somewhat longer than most pieces. Shorter
+#: pieces or cells would copy each path to several times as many rows.
+PIECE_SEC, CELL_KM = 600, 4.0
 
 
 def minute_states(pings: DataFrame, cfg: DetectionConfig = DEFAULT) -> DataFrame:
@@ -78,17 +79,29 @@ def collision_warnings(pings: DataFrame, pairs: DataFrame, cfg: DetectionConfig
     begins = at_risk & F.coalesce((F.col("minute") - before) * MINUTE > AHEAD_SEC, F.lit(True))
     minutes = minutes.withColumn("begins", begins.cast("int")).withColumn("next_close", F.last("close", ignorenulls=True).over(reverse))
     minutes = minutes.withColumn("warning_no", F.sum("begins").over(in_order).cast("int"))
-    warnings = minutes.where(at_risk).groupBy(*pair, "warning_no").agg(
-        F.min("minute").alias("first"), F.max("minute").alias("last"), F.min("cpa_km").alias("cpa_km"), F.min("next_close").alias("next_close")
+    # Close moments before a pair's first warning have number 0. All of a pair's rows are in one
+    # task by now, so whether any warning foresaw a close moment is known without joining pings again.
+    groups = minutes.groupBy(*pair, "warning_no").agg(
+        F.min(F.when(at_risk, F.col("minute") * MINUTE)).alias("first"), F.max(F.when(at_risk, F.col("minute") * MINUTE)).alias("last"),
+        F.min("cpa_km").alias("cpa_km"), F.min(F.when(at_risk, F.col("next_close"))).alias("next_close"), F.min("close").alias("close"),
     )
-    first, last = F.col("first") * MINUTE, F.col("last") * MINUTE
-    warnings = warnings.select(
-        *pair, "warning_no", F.timestamp_seconds(first).alias("first_ts"), F.timestamp_seconds(last).alias("last_ts"), "cpa_km",
-        F.when(F.col("next_close") <= last + AHEAD_SEC, F.timestamp_seconds("next_close")).alias("close_ts"),
-    )
-    foreseen = warnings.where("close_ts is not null").select(*pair).distinct()
-    unannounced = close.groupBy(*pair).agg(F.timestamp_seconds(F.min("close")).alias("close_ts")).join(foreseen, pair, "left_anti")
-    return warnings.unionByName(unannounced.withColumn("warning_no", F.lit(0)), allowMissingColumns=True)
+    groups = groups.withColumn("foreseen", F.when(F.col("next_close") <= F.col("last") + AHEAD_SEC, F.col("next_close")))
+    of_pair = Window.partitionBy(*pair)
+    groups = groups.withColumns({
+        "unannounced": F.when(F.count("foreseen").over(of_pair) == 0, F.min("close").over(of_pair)),
+        "is_first": F.col("warning_no") == F.min("warning_no").over(of_pair),
+    })
+
+    def row(number: Column, first: Column, last: Column, km: Column, close: Column) -> Column:
+        times = {"first_ts": first, "last_ts": last, "close_ts": close}
+        times = {name: F.timestamp_seconds(sec).alias(name) for name, sec in times.items()}
+        return F.struct(number.alias("warning_no"), times["first_ts"], times["last_ts"], km.alias("cpa_km"), times["close_ts"])
+
+    none = F.lit(None).cast("bigint")
+    warning = row(F.col("warning_no"), F.col("first"), F.col("last"), F.col("cpa_km"), F.col("foreseen"))
+    missed = row(F.lit(0), none, none, none.cast("double"), F.col("unannounced"))
+    rows = F.array(F.when(F.col("warning_no") > 0, warning), F.when(F.col("is_first") & F.col("unannounced").isNotNull(), missed))
+    return groups.select(*pair, F.inline(F.array_compact(rows)))
 
 
 def warnings_sql(cfg: DetectionConfig = DEFAULT, pings: str = "despiked", pairs: str = "pairs") -> str:
