@@ -275,3 +275,11 @@ def test_warnings_join_pings_once(spark):
     rows = found.selectExpr("mmsi_a", "warning_no", "unix_seconds(first_ts) AS first", "unix_seconds(close_ts) AS close").collect()
     second = lambda minute: int(at(minute).timestamp())
     assert sorted(map(tuple, rows)) == [("1", 1, second(0), second(5)), ("3", 0, None, second(6))]
+
+
+def test_track_lines_of_both_sides_are_computed_once(spark):
+    # Positions made up for the test.
+    df = pings(spark, [("219000001", 0, 55.0, 14.0), ("219000002", 0, 55.0, 14.0)])
+    plan = interpolation.closest_approaches(df)._jdf.queryExecution().optimizedPlan().toString()
+    joined = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("InMemoryRelation")]
+    assert len(joined) == 2
